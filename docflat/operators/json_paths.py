@@ -1,0 +1,74 @@
+"""Field paths and JSON kinds of a corpus, walked level by level on the JVM.
+
+Each JSON text is parsed once to a Variant.  Every round expands the
+objects of the current frontier into ``(key, value)`` rows and the arrays
+into element rows with ``explode`` over ``try_variant_get`` as a map or an
+array, so the walk is a few ordinary generator stages, not Python.  The
+rounds stop when no object or array is left; their number is the nesting
+depth of the data, not its size.
+
+Output rows are ``(id, path, kind)`` for every field value: ``path`` uses
+the report notation (``[]`` after a name whose value is an array) and
+``kind`` is one of array, boolean, null, number, object, string.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def _as_map(v: Column) -> Column:
+    return F.call_function("try_variant_get", v, F.lit("$"), F.lit("map<string,variant>"))
+
+
+def _as_array(v: Column) -> Column:
+    return F.call_function("try_variant_get", v, F.lit("$"), F.lit("array<variant>"))
+
+
+def variant_kind(v: Column) -> Column:
+    """JSON kind of a Variant value."""
+    scalar = F.call_function("schema_of_variant", v)
+    return (
+        F.when(v.isNull() | F.call_function("is_variant_null", v), F.lit("null"))
+        .when(_as_map(v).isNotNull(), F.lit("object"))
+        .when(_as_array(v).isNotNull(), F.lit("array"))
+        .when(scalar == F.lit("STRING"), F.lit("string"))
+        .when(scalar == F.lit("BOOLEAN"), F.lit("boolean"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def field_kinds(df: DataFrame, id_col: str, json_col: str, max_depth: int = 64) -> DataFrame:
+    """``(id, path, kind)`` for every field value at any depth of each JSON object in ``json_col``.
+
+    The rows of ``df`` must hold strictly valid JSON objects.
+    """
+    frontier = df.select(F.col(id_col).alias("id"), F.lit(None).cast("string").alias("path"),
+                         F.lit(False).alias("is_field"),
+                         F.call_function("parse_json", F.col(json_col)).alias("v"))
+    found: list[DataFrame] = []
+    cached: list[DataFrame] = []
+    for _ in range(max_depth):
+        typed = frontier.withColumn("kind", variant_kind(F.col("v"))).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(typed)
+        shown = F.when(F.col("kind") == "array", F.concat(F.col("path"), F.lit("[]"))).otherwise(F.col("path"))
+        found.append(typed.where("is_field").select("id", shown.alias("path"), "kind"))
+        containers = typed.where(F.col("kind").isin("object", "array"))
+        if containers.isEmpty():
+            break
+        objects = containers.where(F.col("kind") == "object").select(
+            "id", "path", F.explode(_as_map(F.col("v"))).alias("key", "v"))
+        objects = objects.select(
+            "id",
+            F.when(F.col("path").isNull(), F.col("key")).otherwise(F.concat_ws(".", "path", "key")).alias("path"),
+            F.lit(True).alias("is_field"), "v")
+        arrays = containers.where(F.col("kind") == "array").select(
+            "id", F.concat(F.col("path"), F.lit("[]")).alias("path"), F.lit(False).alias("is_field"),
+            F.explode(_as_array(F.col("v"))).alias("v"))
+        frontier = objects.unionByName(arrays)
+    result = found[0]
+    for part in found[1:]:
+        result = result.unionByName(part)
+    return result
