@@ -151,7 +151,7 @@ SELECT r.category,
        count(*) AS n_risks,
        count_if({S.norm('r.result')} = 'HIGH') AS n_high,
        count({S.score_value('r.score')}) AS n_scored,
-       double(avg({S.score_value('r.score')})) AS avg_score,
+       avg(double({S.score_value('r.score')})) AS avg_score,
        max({S.score_value('r.score')}) AS max_score
 FROM target_table LATERAL VIEW explode(data.risks) t AS r
 GROUP BY r.category
@@ -209,7 +209,7 @@ SELECT case_reference, file_id, doc_index,
        int(row_number() OVER w) AS version_no,
        data.reviewCase.caseStatus AS case_status,
        lag(data.reviewCase.caseStatus) OVER w AS prev_status,
-       timestampdiff(MICROSECOND, lag(version_ts) OVER w, version_ts) / 3600000000.0 AS hours_since_prev,
+       timestampdiff(MICROSECOND, lag(version_ts) OVER w, version_ts) / 3.6E9 AS hours_since_prev,
        int(count(*) OVER (PARTITION BY case_reference)) AS n_in_case
 FROM target_table
 WHERE case_reference IS NOT NULL
