@@ -22,6 +22,7 @@ from docflat.functions.columns import (
     score_value,
 )
 from docflat.operators.joins import checked_broadcast
+from docflat.operators.ordering import ordered_within
 from docflat.operators.versions import current_documents, version_key
 from docflat.plans.corpus import case_documents, landing, table
 
@@ -180,15 +181,20 @@ def ownership_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def case_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity intervals of each case's status, one row per readable version."""
+    """Validity intervals of each case's status, one row per readable version.
+
+    Ordered with :func:`docflat.operators.ordering.ordered_within`, so a case
+    with very many versions is split over many tasks.
+    """
     docs = case_documents(spark, tables_dir, ["data.reviewCase.caseStatus"])
     docs = docs.where(F.col("case_reference").isNotNull() & F.col("version_ts").isNotNull())
-    w = Window.partitionBy("case_reference").orderBy("version_ts", "landed_at", "file_id", "doc_index")
-    nxt = F.lead("version_ts").over(w)
-    last = F.lead("file_id").over(w).isNull()
-    return docs.select("case_reference", "file_id", "doc_index",
-                       F.col("data.reviewCase.caseStatus").alias("case_status"),
-                       F.col("version_ts").alias("valid_from"), nxt.alias("valid_to"), last.alias("is_current"))
+    rows = docs.select("case_reference", "version_ts", "landed_at", "file_id", "doc_index",
+                       F.col("data.reviewCase.caseStatus").alias("case_status"))
+    ranked = ordered_within(rows, "case_reference", ["version_ts", "landed_at", "file_id", "doc_index"],
+                            lead=["version_ts"])
+    return ranked.select("case_reference", "file_id", "doc_index", "case_status",
+                         F.col("version_ts").alias("valid_from"), F.col("next_version_ts").alias("valid_to"),
+                         (F.col("position") == F.col("group_size")).alias("is_current"))
 
 
 def address_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -204,7 +204,8 @@ def sql_grouping_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, GROUPING_SETS_SQL, ["data.reviewCase.division", "data.risks.category"])
 
 
-WINDOW_SQL = """
+# Reference form of sql_window as a plain SQL window; partitioning by case puts a whole case in one task.
+VERSION_WINDOW_SQL = """
 SELECT case_reference, file_id, doc_index,
        int(row_number() OVER w) AS version_no,
        data.reviewCase.caseStatus AS case_status,
@@ -218,9 +219,24 @@ WINDOW w AS (PARTITION BY case_reference ORDER BY version_ts ASC NULLS FIRST, la
 
 
 def sql_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each case's versions numbered in version order with the previous status and hours since it."""
-    df = _run(spark, tables_dir, WINDOW_SQL, ["data.reviewCase.caseStatus"])
-    return df.withColumn("hours_since_prev", df["hours_since_prev"].cast("double"))
+    """Each case's versions numbered in version order with the previous status and hours since it.
+
+    Numbering runs through :func:`docflat.operators.ordering.ordered_within`,
+    which splits a case with very many versions over many tasks; the result
+    equals :data:`VERSION_WINDOW_SQL`.
+    """
+    from pyspark.sql import functions as F
+
+    from docflat.operators.ordering import ordered_within
+    from docflat.operators.versions import VERSION_KEY
+
+    docs = case_documents(spark, tables_dir, ["data.reviewCase.caseStatus"]).where("case_reference IS NOT NULL")
+    rows = docs.select("case_reference", *VERSION_KEY, F.col("data.reviewCase.caseStatus").alias("case_status"))
+    ranked = ordered_within(rows, "case_reference", list(VERSION_KEY), lag=["case_status", "version_ts"])
+    hours = F.timestamp_diff("MICROSECOND", F.col("prev_version_ts"), F.col("version_ts")) / F.lit(3.6e9)
+    return ranked.select("case_reference", "file_id", "doc_index", F.col("position").alias("version_no"),
+                         "case_status", F.col("prev_case_status").alias("prev_status"),
+                         hours.cast("double").alias("hours_since_prev"), F.col("group_size").alias("n_in_case"))
 
 
 SORT_LIMIT_SQL = f"""

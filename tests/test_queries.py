@@ -144,3 +144,32 @@ def test_ownership_check(spark, tables_small):
         assert got[ref].n_individuals == len(inds)
         assert got[ref].total_ownership == total
         assert got[ref].n_unreadable == sum(1 for v in vals if v is None)
+
+
+def test_sql_window_equals_reference_sql(spark, tables_small):
+    from docflat.plans.corpus import case_documents
+
+    got = document_sql.sql_window(spark, tables_small)
+    ref = document_sql.query(case_documents(spark, tables_small, ["data.reviewCase.caseStatus"]),
+                             document_sql.VERSION_WINDOW_SQL)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, ref.select(*got.columns).collect()))
+
+
+def test_case_status_history(spark, tables_small):
+    got = {(r.file_id, r.doc_index): r for r in casebook.case_status_history(spark, tables_small).collect()}
+    by_case = defaultdict(list)
+    for file_id, idx, landed_at, doc in documents(tables_small):
+        ref, ts = case_reference(doc), _version_ts(doc)
+        if ref is not None and ts is not None:
+            by_case[ref].append((ts, landed_at, file_id, idx, doc))
+    n = 0
+    for ref, versions in by_case.items():
+        versions.sort(key=lambda v: v[:4])
+        for i, (ts, _, file_id, idx, doc) in enumerate(versions):
+            row = got[(file_id, idx)]
+            assert row.case_reference == ref and row.valid_from == ts
+            assert row.valid_to == (versions[i + 1][0] if i + 1 < len(versions) else None)
+            assert row.is_current == (i + 1 == len(versions))
+            assert row.case_status == text(get(doc, "data", "reviewCase", "caseStatus"))
+            n += 1
+    assert n == len(got)
