@@ -155,9 +155,24 @@ def valid_texts(files: DataFrame, compact: bool = False) -> DataFrame:
     return checked.where("valid").select(*keep, "text")
 
 
-def explode_documents(texts: DataFrame, schema: StructType = CASE_DOCUMENT, text_col: str = "text") -> DataFrame:
-    """One row per document of each text: an object root gives doc_index 0, an array one per element."""
+def valid_text(text: Column) -> Column:
+    """True when a decoded file text is valid UTF-8, not blank, and one strict object or array of objects."""
+    roots = strict_roots(text)
+    return (F.coalesce(F.is_valid_utf8(text), F.lit(False)) & ~F.coalesce(text.rlike(JSON_SPACE_ONLY), F.lit(True))
+            & roots.isNotNull() & ~F.exists(roots, lambda x: x.isNull()) & single_json_value(text))
+
+
+def explode_documents(texts: DataFrame, schema: StructType = CASE_DOCUMENT, text_col: str = "text",
+                      check: bool = False) -> DataFrame:
+    """One row per document of each text: an object root gives doc_index 0, an array one per element.
+
+    With ``check`` the validity test runs inside the generator (an invalid
+    text yields no row) instead of as a filter, so it is evaluated where
+    the parse is, after any exchange, rather than pushed below it.
+    """
     parsed = F.from_json(F.col(text_col), ArrayType(schema, True), STRICT_JSON)
+    if check:
+        parsed = F.when(valid_text(F.col(text_col)), parsed)
     keep = [c for c in texts.columns if c != text_col]
     exploded = texts.select(*keep, F.posexplode(parsed).alias("doc_index", "doc"))
     return exploded.select(*keep, F.col("doc_index").cast("int").alias("doc_index"),
@@ -174,7 +189,9 @@ def documents(files: DataFrame, fields: Iterable[str] | None = None,
     """
     if fields is not None:
         schema = prune(schema, fields)
-    return explode_documents(valid_texts(files), schema)
+    keep = [c for c in ("file_id", "file_path", "landed_at") if c in files.columns]
+    texts = files.where(is_document_file("file_path")).select(*keep, file_text("raw_bytes").alias("text"))
+    return explode_documents(texts, schema, check=True)
 
 
 def with_case_keys(docs: DataFrame) -> DataFrame:
