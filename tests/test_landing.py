@@ -61,3 +61,10 @@ def test_summary_scan(spark):
     rows = scan_documents(landed_files(spark)).collect()
     assert {(r.file_id, r.doc_index, r.case_reference, r.n_risks) for r in rows} == {
         (1, 0, "CRX1", 1), (2, 0, "CRX1", 1), (7, 0, "CRX1", 1), (7, 1, "CRX1", 1)}
+
+
+def test_validity_does_not_depend_on_the_fields_read(spark):
+    # A raw tab inside a string that the pruned schema reads must still make the file invalid.
+    narrow = documents(landed_files(spark), ["data.reviewCase.rmName"]).select("file_id").distinct().collect()
+    wide = documents(landed_files(spark), ["serviceHeader.identifier"]).select("file_id").distinct().collect()
+    assert sorted(r.file_id for r in narrow) == sorted(r.file_id for r in wide) == [1, 2, 7]
