@@ -1,0 +1,24 @@
+"""docflat: nested JSON case documents to flat tables with PySpark.
+
+The most used entry points, re-exported:
+
+* :func:`read_documents`, :func:`documents`: landed files or folders to one row per document;
+* :func:`project`, :func:`flatten_struct`, :func:`unnest`, :func:`unnest_chain`, :func:`flatten`:
+  nested projection and unnesting;
+* :func:`extract`: the five fixed case extracts;
+* :func:`query`: SQL over documents as ``target_table``;
+* :func:`write_csv`, :func:`preview`: export and ordered previews;
+* :func:`convert`: the folder-to-CSV conversion job.
+"""
+
+from docflat.operators.nested import flatten, flatten_struct, project, unnest, unnest_chain
+from docflat.operators.sinks import preview, write_csv
+from docflat.plans.convert import convert
+from docflat.plans.document_sql import query
+from docflat.plans.extracts import extract
+from docflat.sources.landing import documents, read_documents
+
+__all__ = [
+    "convert", "documents", "extract", "flatten", "flatten_struct", "preview", "project", "query",
+    "read_documents", "unnest", "unnest_chain", "write_csv",
+]

@@ -214,6 +214,19 @@ def address_change_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return picked.select("case_reference", "detail_id", "v.party", "v.old_data", "v.new_data", "v.event_type")
 
 
+# Reference SQL (DuckDB dialect, over the landing table as ``case_files``) for duplicate_file_groups.
+DUPLICATE_FILE_GROUPS_SQL = """
+SELECT file_id,
+       min(file_id) OVER same_bytes AS group_id,
+       CAST(count(*) OVER same_bytes AS INTEGER) AS group_size,
+       row_number() OVER (PARTITION BY raw_bytes ORDER BY landed_at, file_id) = 1 AS is_first
+FROM case_files
+WHERE octet_length(raw_bytes) > 0
+WINDOW same_bytes AS (PARTITION BY raw_bytes)
+QUALIFY count(*) OVER same_bytes > 1
+"""
+
+
 def duplicate_file_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files whose bytes are identical, grouped.
 

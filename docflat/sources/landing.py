@@ -194,6 +194,34 @@ def documents(files: DataFrame, fields: Iterable[str] | None = None,
     return explode_documents(texts, schema, check=True)
 
 
+def read_documents(spark: SparkSession, path: str, schema: StructType | None = CASE_DOCUMENT,
+                   lines: bool = False, pattern: str | None = "*.json",
+                   fields: Iterable[str] | None = None) -> DataFrame:
+    """Documents of a folder (or one file) of JSON case files, read in parallel.
+
+    Pretty-printed files are read whole, one landed file per row
+    (``pattern`` filters names); with ``lines`` every line of the text files
+    under ``path`` is one JSON text, so large staged files split across
+    tasks.  ``schema`` defaults to the declared layout; pass ``None`` to use
+    the schema Spark infers over all the documents.
+    """
+    if lines:
+        reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
+        raw = reader.text(path).select(
+            F.xxhash64(F.col("_metadata.file_path"), F.col("value")).alias("file_id"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            F.col("value").cast("binary").alias("raw_bytes"))
+        files = raw.withColumn("file_path", F.concat(F.col("file_path"), F.lit("#line.json")))
+    else:
+        files = read_landing_folder(spark, path, pattern)
+    if schema is None:
+        from docflat.operators.schema import infer_schema
+
+        schema = infer_schema(spark, valid_texts(files).select("text"))
+    return documents(files, fields, schema)
+
+
 def with_case_keys(docs: DataFrame) -> DataFrame:
     """Add ``case_reference`` and ``version_ts`` (the case's update time as a timestamp)."""
     return docs.withColumn("case_reference", case_reference("data")).withColumn(

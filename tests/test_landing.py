@@ -68,3 +68,18 @@ def test_validity_does_not_depend_on_the_fields_read(spark):
     narrow = documents(landed_files(spark), ["data.reviewCase.rmName"]).select("file_id").distinct().collect()
     wide = documents(landed_files(spark), ["serviceHeader.identifier"]).select("file_id").distinct().collect()
     assert sorted(r.file_id for r in narrow) == sorted(r.file_id for r in wide) == [1, 2, 7]
+
+
+def test_read_documents_from_a_folder(spark, tmp_path):
+    from docflat.sources.landing import read_documents
+
+    for file_id, path, raw in FILES:
+        (tmp_path / path.rsplit("/", 1)[-1]).write_bytes(raw)
+    docs = read_documents(spark, str(tmp_path), fields=["serviceHeader.identifier"])
+    assert docs.count() == 4
+    inferred = read_documents(spark, str(tmp_path), schema=None)
+    assert "serviceHeader" in inferred.columns and inferred.count() == 4
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    (lines / "staged.json").write_text(DOC + "\n" + "[" + DOC + "," + DOC + "]\n" + '{"broken": \n')
+    assert read_documents(spark, str(lines), lines=True).count() == 3

@@ -265,3 +265,12 @@ def test_quarantine_and_export(spark, tables_small, tmp_path):
     assert len(list((folder / "files").iterdir())) == sum(want.values())
     exported = exports.document_table_export(spark, tables_small, str(tmp_path / "docs"))
     assert exported.count() == len(documents(tables_small))
+
+
+def test_duplicate_file_groups_equals_reference_sql(spark, tables_small):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW case_files AS SELECT * FROM read_parquet('{tables_small}/case_files.parquet')")
+    want = Counter(con.execute(casebook.DUPLICATE_FILE_GROUPS_SQL).fetchall())
+    assert rows(casebook.duplicate_file_groups(spark, tables_small)) == want
