@@ -274,3 +274,24 @@ def test_duplicate_file_groups_equals_reference_sql(spark, tables_small):
     con.execute(f"CREATE VIEW case_files AS SELECT * FROM read_parquet('{tables_small}/case_files.parquet')")
     want = Counter(con.execute(casebook.DUPLICATE_FILE_GROUPS_SQL).fetchall())
     assert rows(casebook.duplicate_file_groups(spark, tables_small)) == want
+
+
+def test_address_change_audit(spark, tables_small):
+    from tests.test_queries import _version_ts
+
+    latest = {}
+    for f, i, landed_at, d in documents(tables_small):
+        ref, ts = case_reference(d), _version_ts(d)
+        if ref is None:
+            continue
+        for ep, e in enumerate(arr(get(d, "data", "reviewCase", "reviewEvents"))):
+            for dp, x in enumerate(arr(rec(e).get("details"))):
+                x = rec(x)
+                if x.get("oldData") is None or norm(x.get("oldData")) == norm(x.get("newData")):
+                    continue
+                key, order = (ref, x.get("id")), (ts is not None, ts or landed_at, landed_at, f, i, ep, dp)
+                if key not in latest or order > latest[key][0]:
+                    latest[key] = (order, x, rec(e))
+    want = Counter((k[0], k[1], text(x.get("party")), text(x.get("oldData")), text(x.get("newData")),
+                    text(e.get("eventType"))) for k, (_, x, e) in latest.items())
+    assert rows(casebook.address_change_audit(spark, tables_small)) == want
