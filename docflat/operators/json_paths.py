@@ -7,6 +7,9 @@ array, so the walk is a few ordinary generator stages, not Python.  The
 rounds stop when no object or array is left; their number is the nesting
 depth of the data, not its size.
 
+The result is checkpointed to the session's checkpoint folder and the
+cached levels are then released.
+
 Output rows are ``(id, path, kind)`` for every field value: ``path`` uses
 the report notation (``[]`` after a name whose value is an array) and
 ``kind`` is one of array, boolean, null, number, object, string.
@@ -71,4 +74,11 @@ def field_kinds(df: DataFrame, id_col: str, json_col: str, max_depth: int = 64)
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
+    # Materialise once in the checkpoint folder, then release the cached levels.
+    from docflat.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    result = result.checkpoint()
+    for level in cached:
+        level.unpersist()
     return result
