@@ -3,17 +3,26 @@
 Spark's built-in Parquet tables have no ``MERGE``; this emulates one with
 plain DataFrame writes that any Hadoop file system supports:
 
-* each merge writes a new version folder ``v=<n>`` holding the full
-  ``state`` (one row per key), the ``ledger`` of row ids merged in that
-  version, and finally a ``done`` marker; readers only trust versions with
-  a marker, so a merge that dies half way is invisible and simply redone;
-* a batch is first anti-joined with the ledger, so re-running a merge over
-  rows already merged changes nothing (idempotent, safe to retry after a
-  lost executor or driver);
+* rows live in ``buckets`` hash buckets of the key; a merge reads and
+  rewrites only the buckets its batch touches, so a small micro-batch
+  against a large table costs the size of the touched buckets, not of the
+  table;
+* each merge writes a new version folder ``v=<n>`` holding the rewritten
+  buckets (``state/bucket=<b>``), the ``ledger`` of row ids merged in that
+  version (bucketed the same way), and last a ``done`` marker naming the
+  buckets it wrote; readers
+  only trust versions with a marker and take every bucket from the latest
+  version that wrote it, so a merge that dies half way is invisible and
+  simply redone;
+* a batch is first anti-joined with the ledger slices of the buckets it
+  touches, so re-running a merge over rows already merged changes nothing
+  (idempotent, safe to retry after a lost executor or driver) without
+  reading the whole history;
 * within the batch the latest row per key is picked with ``max_by``
-  (combined on the map side), then one full outer join with the previous
-  state keeps whichever side is later in ``order``; an older row never
-  replaces a newer one, whatever order batches arrive in.
+  (combined on the map side), then one full outer join with the touched
+  buckets of the previous state keeps whichever side is later in
+  ``order``; an older row never replaces a newer one, whatever order
+  batches arrive in.
 """
 
 from __future__ import annotations
@@ -30,42 +39,83 @@ class LatestTable:
 
     ``key`` names the key columns, ``order`` a sortable column (a struct is
     fine) deciding which row is later, ``row_id`` the columns identifying a
-    merged input row, and ``count_as`` an optional column counting the rows
-    merged per key.
+    merged input row, ``count_as`` an optional column counting the rows
+    merged per key, and ``buckets`` the number of hash buckets (fixed for
+    the life of the table).
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: str,
-                 row_id: Sequence[str], count_as: str | None = None):
+                 row_id: Sequence[str], count_as: str | None = None, buckets: int = 64):
         self.spark, self.root = spark, root.rstrip("/")
         self.key, self.order, self.row_id, self.count_as = list(key), order, list(row_id), count_as
+        self.buckets = buckets
 
-    def version(self) -> int | None:
-        """Latest committed version, or None for an empty table."""
+    def _bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+
+    def _markers(self) -> DataFrame | None:
         try:
-            marks = self.spark.read.parquet(f"{self.root}/v=*/done")
+            return self.spark.read.parquet(f"{self.root}/v=*/done")
         except AnalysisException:
             return None
-        row = marks.agg(F.max("version")).first()
-        return None if row is None else row[0]
+
+    def version(self) -> int | None:
+        """Latest committed version, or None for an empty table."""
+        marks = self._markers()
+        if marks is None:
+            return None
+        return marks.agg(F.max("version")).first()[0]
+
+    def _bucket_paths(self, only: Sequence[int] | None = None) -> list[str]:
+        """State folders holding the current rows of each bucket (of ``only`` when given)."""
+        marks = self._markers()
+        if marks is None:
+            return []
+        latest = marks.select("version", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
+            F.max("version").alias("version"))
+        if only is not None:
+            latest = latest.where(F.col("bucket").isin(list(only)))
+        return [f"{self.root}/v={r.version}/state/bucket={r.bucket}" for r in latest.collect()]
+
+    def _read(self, paths: list[str]) -> DataFrame | None:
+        if not paths:
+            return None
+        return self.spark.read.parquet(*paths)
 
     def state(self) -> DataFrame | None:
-        v = self.version()
-        return None if v is None else self.spark.read.parquet(f"{self.root}/v={v}/state")
+        """The current rows: one per key."""
+        return self._read(self._bucket_paths())
 
-    def ledger(self) -> DataFrame | None:
-        v = self.version()
-        if v is None:
+    def _ledger(self, touched: Sequence[int]) -> DataFrame | None:
+        """Row ids already merged into the given buckets, by committed versions only."""
+        marks = self._markers()
+        if marks is None or not touched:
             return None
-        led = self.spark.read.parquet(f"{self.root}/v=*/ledger")
-        return led.where(F.col("version") <= v).drop("version")
+        wrote = marks.select("version", F.explode("buckets").alias("bucket")).where(
+            F.col("bucket").isin(list(touched))).collect()
+        paths = [f"{self.root}/v={r.version}/ledger/bucket={r.bucket}" for r in wrote]
+        return self.spark.read.parquet(*paths).select(*self.row_id) if paths else None
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge ``batch`` (rows with the key, order, row id and value columns); returns the new state."""
         v = self.version()
         nxt = 0 if v is None else v + 1
-        ledger = self.ledger()
-        new = batch if ledger is None else batch.join(ledger, self.row_id, "left_anti")
-        values = [c for c in batch.columns if c not in self.key and c not in self.row_id and c != self.order]
+        keyed = batch.withColumn("bucket", self._bucket()).persist()
+        try:
+            touched = sorted(r[0] for r in keyed.select("bucket").distinct().collect())
+            ledger = self._ledger(touched)
+            new = keyed if ledger is None else keyed.join(ledger, self.row_id, "left_anti")
+            new = new.persist()
+            try:
+                return self._merge(new, nxt)
+            finally:
+                new.unpersist()
+        finally:
+            keyed.unpersist()
+
+    def _merge(self, keyed_new: DataFrame, nxt: int) -> DataFrame:
+        new = keyed_new.drop("bucket")
+        values = [c for c in new.columns if c not in self.key and c not in self.row_id and c != self.order]
         carried = [*values, *self.row_id, self.order]
         aggs = [F.max_by(F.struct(*[F.col(c) for c in carried]), F.col(self.order)).alias("latest")]
         if self.count_as:
@@ -73,7 +123,10 @@ class LatestTable:
         best = new.groupBy(*self.key).agg(*aggs).select(
             *self.key, *[F.col("latest").getField(c).alias(c) for c in carried],
             *([F.col("_n")] if self.count_as else []))
-        prev = self.state()
+        touched = sorted(r[0] for r in best.select(self._bucket().alias("b")).distinct().collect())
+        prev = self._read(self._bucket_paths(touched))
+        if prev is not None:
+            prev = prev.drop("bucket")
         if prev is None:
             merged = best.withColumnRenamed("_n", self.count_as) if self.count_as else best
         else:
@@ -87,8 +140,10 @@ class LatestTable:
                              + F.coalesce(F.col("b._n"), F.lit(0))).alias(self.count_as))
             merged = j.select(*self.key, *cols)
         base = f"{self.root}/v={nxt}"
-        merged.write.mode("overwrite").parquet(f"{base}/state")
-        new.select(*self.row_id).distinct().withColumn("version", F.lit(nxt)).write.mode("overwrite").parquet(
-            f"{base}/ledger")
-        self.spark.createDataFrame([(nxt,)], "version int").write.mode("overwrite").parquet(f"{base}/done")
-        return self.spark.read.parquet(f"{base}/state")
+        (merged.withColumn("bucket", self._bucket()).repartition("bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/state"))
+        (keyed_new.select(*self.row_id, "bucket").distinct()
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/ledger"))
+        self.spark.createDataFrame([(nxt, touched)], "version int, buckets array<int>").write.mode(
+            "overwrite").parquet(f"{base}/done")
+        return self.state()
