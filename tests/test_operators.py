@@ -74,7 +74,6 @@ def test_csv_encodes_arrays_as_json(spark, tmp_path):
     write_csv(df, path, nested="json")
     back = {r.id: r.p for r in read_csv_text(spark, path, ["id", "p"]).collect()}
     assert back == {"1": '["A","B\\"q"]', "2": "[]", "3": None}
-    assert F is not None
 
 
 def test_ordered_within_matches_window_on_a_hot_group(spark):
