@@ -27,10 +27,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     small; a large table already has more splits than cores and is left as
     it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # No RDD view (for example under Spark Connect): leave the scan as it is.
+        return df
+    return df.repartition(cores, key) if splits < cores else df
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:

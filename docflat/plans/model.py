@@ -19,7 +19,8 @@ from pyspark.sql.types import DoubleType
 
 from docflat.functions.columns import blank, norm, score_value
 from docflat.operators.joins import checked_broadcast
-from docflat.plans.corpus import case_documents, table
+from docflat.plans.corpus import landing, table
+from docflat.sources.landing import documents
 
 
 def _level(c):
@@ -28,11 +29,15 @@ def _level(c):
 
 
 def risk_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per risk element with its model inputs and its normalised result."""
-    docs = case_documents(spark, tables_dir, ["data.risks"], keys=False)
+    """One row per risk element of the tables in ``tables_dir`` with its model inputs and result."""
+    return risk_features_of(landing(spark, tables_dir), table(spark, tables_dir, "risk_rules"))
+
+
+def risk_features_of(files: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per risk element of the landed ``files`` with its model inputs and its normalised result."""
+    docs = documents(files, ["data.risks"])
     r = docs.select("file_id", "doc_index", F.posexplode("data.risks").alias("pos", "r")).where(F.col("r").isNotNull())
-    rules = checked_broadcast(table(spark, tables_dir, "risk_rules").select(
-        F.col("rule_id").alias("rule_key"), "weight", "active"))
+    rules = checked_broadcast(rules.select(F.col("rule_id").alias("rule_key"), "weight", "active"))
     r = r.select("file_id", "doc_index", "pos", F.col("r.id").alias("risk_id"),
                  _level(F.col("r.category")).alias("category"),
                  _level(norm(F.col("r.ruleId"))).alias("rule_key"),
@@ -91,6 +96,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 def risk_result_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every risk record scored by a result model trained on the records themselves."""
-    features = risk_features(spark, tables_dir).cache()
+    # Logistic regression persists its own training input; scoring reads the features once more.
+    features = risk_features(spark, tables_dir)
     model, _ = train(features)
     return score(model, features)

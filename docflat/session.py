@@ -17,7 +17,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; raises when none is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return root.rstrip("/")
@@ -29,6 +32,11 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the configured folder when it is not yet set."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    """Point ``DataFrame.checkpoint`` at the configured folder when it is not yet set."""
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Without a SparkContext view the server reads spark.checkpoint.dir itself.
+        return
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(checkpoint_root(spark))

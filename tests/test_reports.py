@@ -295,3 +295,37 @@ def test_address_change_audit(spark, tables_small):
     want = Counter((k[0], k[1], text(x.get("party")), text(x.get("oldData")), text(x.get("newData")),
                     text(e.get("eventType"))) for k, (_, x, e) in latest.items())
     assert rows(casebook.address_change_audit(spark, tables_small)) == want
+
+
+def test_result_model_scores_every_risk(spark, tables_small):
+    from docflat.plans import model
+
+    features = model.risk_features(spark, tables_small)
+    fitted, accuracy = model.train(features)
+    scored = model.score(fitted, features)
+    assert scored.count() == features.count()
+    assert scored.where("confidence < 0 OR confidence > 1 OR predicted_result IS NULL").count() == 0
+    # Results in these tables do not depend on the inputs, so accuracy stays near one in four.
+    assert 0.1 <= accuracy <= 0.5
+
+
+def test_result_model_learns_a_real_dependency(spark):
+    import random
+
+    from docflat.plans import model
+    from tests.test_golden import landed
+
+    rng = random.Random(5)
+    payloads = []
+    for d in range(60):
+        # Made-up risks whose result follows the score: at least 50 is HIGH, else LOW.
+        risks = []
+        for k in range(10):
+            score = rng.randint(0, 99)
+            risks.append({"id": d * 100 + k, "category": rng.choice(["PEP", "GEOGRAPHY", "PRODUCT"]),
+                          "score": str(score), "result": "HIGH" if score >= 50 else "LOW", "ruleId": "RR-101"})
+        payloads.append(json.dumps({"data": {"risks": risks}}).encode())
+    features = model.risk_features_of(landed(spark, payloads), spark.createDataFrame(
+        [("RR-101", 1.0, True)], "rule_id string, weight double, active boolean"))
+    fitted, accuracy = model.train(features)
+    assert accuracy > 0.9
