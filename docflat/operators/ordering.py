@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 
 
 def ordered_within(df: DataFrame, group: str, order: Sequence[str], lag: Sequence[str] = (),
-                   lead: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
-    """Add ``position`` (1-based), ``group_size``, ``prev_<c>`` for ``lag`` and ``next_<c>`` for ``lead``.
+                   lead: Sequence[str] = (), max_before: Sequence[str] = (),
+                   partitions: int | None = None) -> DataFrame:
+    """Add ``position`` (1-based), ``group_size``, ``prev_<c>`` for ``lag``, ``next_<c>`` for ``lead``
+    and ``max_before_<c>`` (the largest value of ``c`` among earlier rows of the group) for ``max_before``.
 
     ``order`` lists the sort columns, ascending with nulls first; ``group``
     must not be null.
@@ -41,6 +43,7 @@ def ordered_within(df: DataFrame, group: str, order: Sequence[str], lag: Sequenc
         F.row_number().over(local_w).alias("_local"),
         *[F.lag(c).over(local_w).alias(f"_lag_{c}") for c in lag],
         *[F.lead(c).over(local_w).alias(f"_lead_{c}") for c in lead],
+        *[F.max(c).over(local_w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_max_{c}") for c in max_before],
     )
 
     sort_key = F.struct(*[F.col(c) for c in order])
@@ -48,6 +51,7 @@ def ordered_within(df: DataFrame, group: str, order: Sequence[str], lag: Sequenc
         F.count(F.lit(1)).alias("_size"),
         *([F.max_by(F.struct(*[F.col(c) for c in lag]), sort_key).alias("_last")] if lag else []),
         *([F.min_by(F.struct(*[F.col(c) for c in lead]), sort_key).alias("_first")] if lead else []),
+        *[F.max(c).alias(f"_chunk_max_{c}") for c in max_before],
     )
     chunk_w = Window.partitionBy(group).orderBy("_slice")
     chunks = chunks.select(
@@ -57,6 +61,8 @@ def ordered_within(df: DataFrame, group: str, order: Sequence[str], lag: Sequenc
         F.sum("_size").over(Window.partitionBy(group)).alias("_total"),
         *([F.lag("_last").over(chunk_w).alias("_prev_chunk_last")] if lag else []),
         *([F.lead("_first").over(chunk_w).alias("_next_chunk_first")] if lead else []),
+        *[F.max(f"_chunk_max_{c}").over(chunk_w.rowsBetween(Window.unboundedPreceding, -1))
+          .alias(f"_before_chunk_max_{c}") for c in max_before],
     )
     joined = local.join(chunks, ["_slice", group])
     first_in_chunk = F.col("_local") == 1
@@ -69,4 +75,6 @@ def ordered_within(df: DataFrame, group: str, order: Sequence[str], lag: Sequenc
           .alias(f"prev_{c}") for c in lag],
         *[F.when(last_in_chunk, F.col("_next_chunk_first").getField(c)).otherwise(F.col(f"_lead_{c}"))
           .alias(f"next_{c}") for c in lead],
+        *[F.greatest(F.col(f"_max_{c}"), F.col(f"_before_chunk_max_{c}")).alias(f"max_before_{c}")
+          for c in max_before],
     )

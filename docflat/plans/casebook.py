@@ -241,3 +241,25 @@ def duplicate_file_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.join(groups, ["digest", "size"]).select(
         "file_id", "group_id", F.col("group_size").cast("int").alias("group_size"),
         (F.col("file_id") == F.col("first_id")).alias("is_first"))
+
+
+def late_version_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document versions that landed after a newer version of their case had already landed.
+
+    One row per document with a case reference, in landing order within its
+    case: ``newer_landed_before`` is true when some earlier landing of the
+    case is later in version order, so this version did not become current
+    when it arrived.  ``latest_version_ts`` is the newest version time seen
+    among the earlier landings.  Ordered with
+    :func:`docflat.operators.ordering.ordered_within`, so a case with very
+    many versions is split over many tasks.
+    """
+    docs = case_documents(spark, tables_dir, []).where(F.col("case_reference").isNotNull())
+    rows = docs.select("case_reference", "file_id", "doc_index", "landed_at", "version_ts",
+                       version_key().alias("version"))
+    ranked = ordered_within(rows, "case_reference", ["landed_at", "file_id", "doc_index"], max_before=["version"])
+    return ranked.select(
+        "case_reference", "file_id", "doc_index", "landed_at", "version_ts",
+        F.col("position").alias("landing_no"),
+        F.coalesce(F.col("max_before_version") > F.col("version"), F.lit(False)).alias("newer_landed_before"),
+        F.col("max_before_version").getField("version_ts").alias("latest_version_ts"))

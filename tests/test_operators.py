@@ -84,10 +84,11 @@ def test_ordered_within_matches_window_on_a_hot_group(spark):
     # Made-up rows: group "hot" holds most rows so it spans many range partitions.
     rows = [("hot" if i % 10 else f"g{i % 7}", i, None if i % 13 == 0 else i * 2, f"s{i}") for i in range(2000)]
     df = spark.createDataFrame(rows, "g string, k int, ts int, s string")
-    got = ordered_within(df, "g", ["ts", "k"], lag=["s", "ts"], lead=["ts"], partitions=16)
+    got = ordered_within(df, "g", ["ts", "k"], lag=["s", "ts"], lead=["ts"], max_before=["k"], partitions=16)
     w = Window.partitionBy("g").orderBy(F.col("ts").asc_nulls_first(), "k")
     want = df.select("*", F.row_number().over(w).alias("position"),
                      F.count(F.lit(1)).over(Window.partitionBy("g")).cast("int").alias("group_size"),
                      F.lag("s").over(w).alias("prev_s"), F.lag("ts").over(w).alias("prev_ts"),
-                     F.lead("ts").over(w).alias("next_ts"))
+                     F.lead("ts").over(w).alias("next_ts"),
+                     F.max("k").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("max_before_k"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))

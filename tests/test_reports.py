@@ -329,3 +329,24 @@ def test_result_model_learns_a_real_dependency(spark):
         [("RR-101", 1.0, True)], "rule_id string, weight double, active boolean"))
     fitted, accuracy = model.train(features)
     assert accuracy > 0.9
+
+
+def test_late_version_landings(spark, tables_small):
+    from tests.test_queries import _version_ts
+
+    by_case = defaultdict(list)
+    for f, i, landed_at, d in documents(tables_small):
+        ref = case_reference(d)
+        if ref is not None:
+            ts = _version_ts(d)
+            by_case[ref].append(((landed_at, f, i), (ts is not None, ts or landed_at, landed_at, f, i), ts))
+    want = Counter()
+    for ref, docs in by_case.items():
+        docs.sort()
+        best = None
+        for n, (landing, version, ts) in enumerate(docs, start=1):
+            want[(ref, landing[1], landing[2], landing[0], ts, n, best is not None and best[0] > version,
+                  None if best is None else best[1])] += 1
+            if best is None or version > best[0]:
+                best = (version, ts)
+    assert rows(casebook.late_version_landings(spark, tables_small)) == want
