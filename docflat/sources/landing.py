@@ -200,21 +200,26 @@ def read_documents(spark: SparkSession, path: str, schema: StructType | None = C
     """Documents of a folder (or one file) of JSON case files, read in parallel.
 
     Pretty-printed files are read whole, one landed file per row
-    (``pattern`` filters names); with ``lines`` every line of the text files
-    under ``path`` is one JSON text, so large staged files split across
-    tasks.  ``schema`` defaults to the declared layout; pass ``None`` to use
+    (``pattern`` filters names).  With ``lines`` every line of the text
+    files under ``path`` is one JSON text (an object or an array of
+    objects), so large staged files split across tasks; ``file_id`` is then
+    a hash of the file path and the line, so equal lines of one file share
+    it.  ``schema`` defaults to the declared layout; pass ``None`` to use
     the schema Spark infers over all the documents.
     """
     if lines:
         reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
-        raw = reader.text(path).select(
+        texts = reader.text(path).select(
             F.xxhash64(F.col("_metadata.file_path"), F.col("value")).alias("file_id"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            F.col("value").cast("binary").alias("raw_bytes"))
-        files = raw.withColumn("file_path", F.concat(F.col("file_path"), F.lit("#line.json")))
-    else:
-        files = read_landing_folder(spark, path, pattern)
+            F.col("value").alias("text"))
+        if schema is None:
+            from docflat.operators.schema import infer_schema
+
+            schema = infer_schema(spark, texts.where(valid_text(F.col("text"))).select("text"))
+        return explode_documents(texts, prune(schema, fields) if fields is not None else schema, check=True)
+    files = read_landing_folder(spark, path, pattern)
     if schema is None:
         from docflat.operators.schema import infer_schema
 
