@@ -18,14 +18,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-spread a scan that has fewer splits than the cluster has cores.
+def spread(df: DataFrame, key: str, cores_per_split: int = 4) -> DataFrame:
+    """Hash-spread a scan that has far fewer splits than the cluster has cores.
 
     One Parquet row group is one split, and each landed file is parsed
     whole, so a small landing table can arrive as a single task.  Spreading
-    it costs a shuffle of its bytes, which only happens while the table is
-    small; a large table already has more splits than cores and is left as
-    it is.
+    it costs a shuffle of its bytes, so it only happens when there are at
+    least ``cores_per_split`` cores per split; a large table already has
+    about as many splits as cores, or more, and is left as it is.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -33,7 +33,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     except Exception:
         # No RDD view (for example under Spark Connect): leave the scan as it is.
         return df
-    return df.repartition(cores, key) if splits < cores else df
+    return df.repartition(cores, key) if splits * cores_per_split <= cores else df
 
 
 def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
