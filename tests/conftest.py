@@ -45,3 +45,12 @@ def tables():
 @pytest.fixture(scope="session")
 def tables_small():
     return str(data_dir() / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tables_odd():
+    """A small copy of the tables with nulls, repeated rows and repeated keys, when present."""
+    folder = data_dir() / "odd"
+    if not folder.exists():
+        pytest.skip("no odd tables beside the scale factors")
+    return str(folder)

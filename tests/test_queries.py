@@ -8,7 +8,7 @@ import pytest
 from docflat.plans import approx, casebook, document_sql, graph, scans, upserts
 from tests.reference import arr, case_reference, classify, documents, get, landed, score_value, text
 
-DATASETS = ["tables", "tables_small"]
+DATASETS = ["tables", "tables_small", "tables_odd"]
 
 
 def _version_ts(doc):

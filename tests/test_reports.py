@@ -23,7 +23,10 @@ def rows(df):
     return Counter(map(tuple, df.collect()))
 
 
-def test_risk_rule_coverage(spark, tables_small, current):
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_risk_rule_coverage(spark, which, request):
+    tables_small = request.getfixturevalue(which)
+    current = {ref: b[3] for ref, b in current_by_case(tables_small)[0].items()}
     rules = {r["rule_id"]: r["active"] for r in pq.read_table(f"{tables_small}/risk_rules.parquet").to_pylist()}
     n, cases = Counter(), defaultdict(set)
     for ref, d in current.items():
@@ -188,7 +191,9 @@ def messages(tables_small):
     return out
 
 
-def test_feed_case_activity(spark, tables_small):
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_feed_case_activity(spark, which, request):
+    tables_small = request.getfixturevalue(which)
     g = defaultdict(list)
     for r, m in messages(tables_small):
         g[r["msg_key"]].append((r, m))
@@ -202,7 +207,9 @@ def test_feed_case_activity(spark, tables_small):
     assert rows(feed.feed_case_activity(spark, tables_small)) == want
 
 
-def test_case_event_reconcile(spark, tables_small):
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_case_event_reconcile(spark, which, request):
+    tables_small = request.getfixturevalue(which)
     fed, held = set(), set()
     for _, m in messages(tables_small):
         if m is None:
@@ -223,7 +230,9 @@ def test_case_event_reconcile(spark, tables_small):
     assert rows(feed.case_event_reconcile(spark, tables_small)) == want
 
 
-def test_approx_top_cases_bounds(spark, tables_small):
+@pytest.mark.parametrize("which", ["tables_small", "tables_odd"])
+def test_approx_top_cases_bounds(spark, which, request):
+    tables_small = request.getfixturevalue(which)
     counts = Counter(r["msg_key"] for r, _ in messages(tables_small) if r["msg_key"] is not None)
     n = sum(counts.values())
     top = feed.approx_top_cases(spark, tables_small).collect()
