@@ -59,12 +59,19 @@ def _by_landing_month(files: DataFrame):
 
 
 def merge_in_landing_order(table: LatestTable, files: DataFrame, rows) -> DataFrame:
-    state = None
+    """Merge ``rows(files)`` month by month in landing order, then the last month again.
+
+    An input with no documents gives an empty table of the same columns.
+    """
     batches = list(_by_landing_month(files))
     for batch in batches:
-        state = table.merge(rows(batch))
+        table.merge(rows(batch))
     if batches:
-        state = table.merge(rows(batches[-1]))
+        table.merge(rows(batches[-1]))
+    state = table.state()
+    if state is None:
+        empty = rows(files).limit(0)
+        state = empty.withColumn(table.count_as, F.lit(0).cast("bigint")) if table.count_as else empty
     return state
 
 

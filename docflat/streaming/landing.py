@@ -84,5 +84,9 @@ def start_case_current(spark: SparkSession, source: str, root: str, checkpoint:
 
 
 def current_cases(spark: SparkSession, root: str) -> DataFrame:
+    """The current-case table under ``root`` (empty when nothing has been merged yet)."""
     state = case_table(spark, root).state()
+    if state is None:
+        return spark.createDataFrame([], "case_reference string, file_id bigint, doc_index int, "
+                                         "version_ts timestamp_ntz, case_status string, n_versions bigint")
     return state.select("case_reference", "file_id", "doc_index", "version_ts", "case_status", "n_versions")

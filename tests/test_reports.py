@@ -359,3 +359,13 @@ def test_late_version_landings(spark, tables_small):
             if best is None or version > best[0]:
                 best = (version, ts)
     assert rows(casebook.late_version_landings(spark, tables_small)) == want
+
+
+def test_upsert_of_no_documents_is_empty(spark, tmp_path):
+    from tests.test_golden import landed
+
+    # Made-up landing with only a broken file: nothing to merge.
+    files = landed(spark, [b'{"data": '])
+    table = upserts.case_table(spark, str(tmp_path / "current"))
+    state = upserts.merge_in_landing_order(table, files, upserts.case_rows)
+    assert state.count() == 0 and "n_versions" in state.columns
