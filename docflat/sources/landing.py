@@ -194,9 +194,37 @@ def documents(files: DataFrame, fields: Iterable[str] | None = None,
     return explode_documents(texts, schema, check=True)
 
 
+def with_mode(files: DataFrame, docs: DataFrame, mode: str) -> DataFrame:
+    """Apply a reader mode to documents parsed from ``files``.
+
+    ``DROPMALFORMED`` leaves invalid files out; ``PERMISSIVE`` adds one row
+    per invalid but readable (UTF-8, not blank) document file with its text
+    in ``_corrupt_record`` and null document fields; ``FAILFAST`` raises
+    when any document file is invalid, naming a few of them.
+    """
+    mode = mode.upper()
+    if mode == "DROPMALFORMED":
+        return docs
+    checked = with_validity(files.where(is_document_file("file_path")))
+    bad = checked.where(~F.col("valid"))
+    if mode == "FAILFAST":
+        sample = [r[0] for r in bad.select("file_path").limit(5).collect()]
+        if sample:
+            raise ValueError(f"malformed case files, for example {sample}")
+        return docs
+    if mode != "PERMISSIVE":
+        raise ValueError(f"unknown mode {mode}")
+    keep = [c for c in ("file_id", "file_path", "landed_at") if c in files.columns]
+    corrupt = bad.where(F.col("utf8_ok") & ~F.col("blank")).select(
+        *keep, F.lit(0).alias("doc_index"), *[F.lit(None).cast(docs.schema[f].dataType).alias(f)
+                                              for f in docs.columns if f not in keep and f != "doc_index"],
+        F.col("text").alias("_corrupt_record"))
+    return docs.withColumn("_corrupt_record", F.lit(None).cast("string")).unionByName(corrupt)
+
+
 def read_documents(spark: SparkSession, path: str, schema: StructType | None = CASE_DOCUMENT,
                    lines: bool = False, pattern: str | None = "*.json",
-                   fields: Iterable[str] | None = None) -> DataFrame:
+                   fields: Iterable[str] | None = None, mode: str = "DROPMALFORMED") -> DataFrame:
     """Documents of a folder (or one file) of JSON case files, read in parallel.
 
     Pretty-printed files are read whole, one landed file per row
@@ -224,7 +252,7 @@ def read_documents(spark: SparkSession, path: str, schema: StructType | None = C
         from docflat.operators.schema import infer_schema
 
         schema = infer_schema(spark, valid_texts(files).select("text"))
-    return documents(files, fields, schema)
+    return with_mode(files, documents(files, fields, schema), mode)
 
 
 def with_case_keys(docs: DataFrame) -> DataFrame:

@@ -83,3 +83,20 @@ def test_read_documents_from_a_folder(spark, tmp_path):
     lines.mkdir()
     (lines / "staged.json").write_text(DOC + "\n" + "[" + DOC + "," + DOC + "]\n" + '{"broken": \n')
     assert read_documents(spark, str(lines), lines=True).count() == 3
+
+
+def test_reader_modes(spark, tmp_path):
+    import pytest
+
+    from docflat.sources.landing import read_documents
+
+    for file_id, path, raw in FILES:
+        (tmp_path / path.rsplit("/", 1)[-1]).write_bytes(raw)
+    kept = read_documents(spark, str(tmp_path), fields=["serviceHeader.identifier"], mode="PERMISSIVE").collect()
+    good = [r for r in kept if r._corrupt_record is None]
+    bad = [r for r in kept if r._corrupt_record is not None]
+    assert len(good) == 4
+    # c, d, h, j, l, m, o, p, q: readable but invalid; e (empty), f (Latin-1) and k (blank) are not readable.
+    assert len(bad) == 9 and all(r.serviceHeader is None and r.doc_index == 0 for r in bad)
+    with pytest.raises(ValueError):
+        read_documents(spark, str(tmp_path), mode="FAILFAST")
