@@ -41,12 +41,31 @@ def landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_landing_table(spark, f"{tables_dir.rstrip('/')}/case_files.parquet"), "file_id")
 
 
+# Session setting naming a document table written by document_table_export.
+DOCUMENTS_TABLE_SETTING = "spark.docflat.documentsTable"
+
+
+def exported_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents from a table written by document_table_export, in the shape of :func:`documents`.
+
+    Parquet prunes nested columns, so a query reads only the fields it uses.
+    """
+    return spark.read.parquet(path).select("file_id", "file_path", "landed_at", "doc_index", "serviceHeader", "data")
+
+
 def case_documents(spark: SparkSession, tables_dir: str, fields: Iterable[str] | None = None,
                    keys: bool = True) -> DataFrame:
     """Documents of the landing table, parsed with only ``fields`` of the layout.
 
     With ``keys`` the rows also carry ``case_reference`` and ``version_ts``.
+    When the session setting ``spark.docflat.documentsTable`` names a
+    document table written by document_table_export, the documents are read
+    from it instead, so repeated queries never re-parse the raw bytes.
     """
-    wanted = None if fields is None else list(fields) + (list(CASE_KEY_FIELDS) if keys else [])
-    docs = documents(landing(spark, tables_dir), wanted)
+    exported = spark.conf.get(DOCUMENTS_TABLE_SETTING, None)
+    if exported:
+        docs = exported_documents(spark, exported)
+    else:
+        wanted = None if fields is None else list(fields) + (list(CASE_KEY_FIELDS) if keys else [])
+        docs = documents(landing(spark, tables_dir), wanted)
     return with_case_keys(docs) if keys else docs

@@ -369,3 +369,26 @@ def test_upsert_of_no_documents_is_empty(spark, tmp_path):
     table = upserts.case_table(spark, str(tmp_path / "current"))
     state = upserts.merge_in_landing_order(table, files, upserts.case_rows)
     assert state.count() == 0 and "n_versions" in state.columns
+
+
+def test_queries_read_an_exported_document_table_alike(spark, tables_small, tmp_path):
+    from docflat.plans import document_sql, extracts
+    from docflat.plans.corpus import DOCUMENTS_TABLE_SETTING
+
+    path = str(tmp_path / "exported")
+    exports.document_table_export(spark, tables_small, path)
+    queries = [extracts.extract_review_case, document_sql.sql_aggregate, casebook.case_risk_profile,
+               casebook.portfolio_case_summary]
+    def frozen(df):
+        # Averages of doubles depend on summation order, so compare them to nine places.
+        def value(v):
+            return tuple(v) if isinstance(v, list) else round(v, 9) if isinstance(v, float) else v
+        return Counter(tuple(value(v) for v in r) for r in df.collect())
+
+    parsed = [frozen(q(spark, tables_small)) for q in queries]
+    spark.conf.set(DOCUMENTS_TABLE_SETTING, path)
+    try:
+        read = [frozen(q(spark, tables_small)) for q in queries]
+    finally:
+        spark.conf.unset(DOCUMENTS_TABLE_SETTING)
+    assert read == parsed
