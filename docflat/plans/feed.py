@@ -11,11 +11,11 @@ whether producers send it as a number or as digit text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from docflat.functions.columns import norm, parse_time, count_elements
+from docflat.functions.columns import count_elements, norm, parse_time
 from docflat.plans.corpus import case_documents, table
 from docflat.plans.document_sql import query
 from docflat.session import work_path
@@ -63,21 +63,21 @@ def digits_id(text) -> F.Column:
 
 
 def sql_json_fns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fields pulled out of the JSON payload text of every feed row."""
-    ev = feed(spark, tables_dir)
-    ok = is_json_object(F.col("payload"))
-    p = F.col("payload")
-
-    def get(path: str):
-        return F.when(ok, F.get_json_object(p, path))
+    """Fields pulled out of the JSON payload text of every feed row.
 
-    return ev.select(
+    The payload is parsed once with the message layout (``eventID`` read as
+    text keeps digits whether sent as a number or a string); key presence,
+    which parsing cannot tell from a null value, comes from
+    ``json_object_keys``.
+    """
+    m = parsed(feed(spark, tables_dir))
+    return m.select(
         "msg_offset",
-        get("$.eventID").alias("event_id"),
-        get("$.channel").alias("channel"),
-        get("$.meta.seq").try_cast("int").alias("meta_seq"),
-        F.json_array_length(get("$.details")).alias("n_details"),
-        F.when(ok, F.array_contains(F.json_object_keys(p), "score")).alias("has_score"),
+        F.col("m.eventID").alias("event_id"),
+        F.col("m.channel").alias("channel"),
+        F.col("m.meta.seq").try_cast("int").alias("meta_seq"),
+        F.size(F.col("m.details")).alias("n_details"),
+        F.when(F.col("ok"), F.array_contains(F.json_object_keys("payload"), "score")).alias("has_score"),
     )
 
 
@@ -151,8 +151,6 @@ def approx_top_cases(spark: SparkSession, tables_dir: str, k: int = 10, tracked:
     items = top.select(F.posexplode("top").alias("pos", "t"))
     ranked = items.select(F.col("t").getField("item").alias("msg_key"),
                           F.col("t").getField("count").cast("bigint").alias("est_messages"))
-    from pyspark.sql import Window
-
     w = Window.orderBy(F.col("est_messages").desc(), F.col("msg_key").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "msg_key", "est_messages")
 
