@@ -169,3 +169,43 @@ def test_late_event_report(spark, tables_odd):
         r = got[day]
         assert (r.n_events, r.n_late_1h, r.n_late_1d) == (n, h, d)
         assert abs(r.max_delay_hours - worst) < 1e-6 and abs(r.p_late_1d - d / n) < 1e-12
+
+
+def test_flatten_auto_names_and_rows(spark, tables_small):
+    from docflat.plans import flattening
+
+    flat = flattening.flatten_auto(spark, tables_small)
+    assert len({c.lower() for c in flat.columns}) == len(flat.columns)
+    want = 0
+    for _, _, _, d in documents(tables_small):
+        events = arr(get(d, "data", "reviewCase", "reviewEvents"))
+        want += max(1, sum(max(1, len(arr(e.get("details") if isinstance(e, dict) else None))) for e in events))
+    assert flat.count() == want
+
+
+def test_json_compact_lines(spark, tables_small):
+    from tests.reference import classify, landed
+
+    want = Counter()
+    for r in landed(tables_small):
+        status, _ = classify(r["file_path"], r["raw_bytes"])
+        if status in ("skipped", "bad_encoding", "empty"):
+            continue
+        body = r["raw_bytes"][3:] if r["raw_bytes"].startswith(b"\xef\xbb\xbf") else r["raw_bytes"]
+        text_ = body.decode("utf-8")
+        want[(r["file_id"], text_.replace("\t", "").replace("\r", "").replace("\n", ""))] += 1
+    assert Counter(map(tuple, scans.json_compact(spark, tables_small).collect())) == want
+
+
+def test_csv_sink_nested(spark, tables_small):
+    from docflat.plans import exports
+
+    want = Counter()
+    for f, i, _, d in documents(tables_small):
+        for x in arr(get(d, "data", "kyc", "individuals")):
+            x = x if isinstance(x, dict) else {}
+            p = x.get("positions")
+            enc = None if not isinstance(p, list) else json.dumps(p, separators=(",", ":"), ensure_ascii=False)
+            want[(str(f), str(i), None if x.get("id") is None else str(x["id"]), enc,
+                  str(len(arr(x.get("exceptions")))), str(len(arr(x.get("presentPreviousAddresses")))))] += 1
+    assert Counter(map(tuple, exports.csv_sink_nested(spark, tables_small).collect())) == want
