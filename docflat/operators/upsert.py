@@ -18,6 +18,10 @@ plain DataFrame writes that any Hadoop file system supports:
   touches, so re-running a merge over rows already merged changes nothing
   (idempotent, safe to retry after a lost executor or driver) without
   reading the whole history;
+* :meth:`LatestTable.compact` writes the whole current state and ledger
+  as one version, so later merges read ledger slices only from there on
+  (older version folders are then no longer read and may be removed by
+  whoever manages the table);
 * within the batch the latest row per key is picked with ``max_by``
   (combined on the map side), then one full outer join with the touched
   buckets of the previous state keeps whichever side is later in
@@ -86,12 +90,17 @@ class LatestTable:
         """The current rows: one per key."""
         return self._read(self._bucket_paths())
 
+    def _since_compaction(self, marks: DataFrame) -> DataFrame:
+        """Markers of the latest compacted version and every version after it."""
+        base = marks.where("compacted").agg(F.max("version")).first()[0]
+        return marks if base is None else marks.where(F.col("version") >= base)
+
     def _ledger(self, touched: Sequence[int]) -> DataFrame | None:
         """Row ids already merged into the given buckets, by committed versions only."""
         marks = self._markers()
         if marks is None or not touched:
             return None
-        wrote = marks.select("version", F.explode("buckets").alias("bucket")).where(
+        wrote = self._since_compaction(marks).select("version", F.explode("buckets").alias("bucket")).where(
             F.col("bucket").isin(list(touched))).collect()
         paths = [f"{self.root}/v={r.version}/ledger/bucket={r.bucket}" for r in wrote]
         return self.spark.read.parquet(*paths).select(*self.row_id) if paths else None
@@ -144,6 +153,34 @@ class LatestTable:
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/state"))
         (keyed_new.select(*self.row_id, "bucket").distinct()
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/ledger"))
-        self.spark.createDataFrame([(nxt, touched)], "version int, buckets array<int>").write.mode(
-            "overwrite").parquet(f"{base}/done")
+        self._commit(nxt, touched, compacted=False)
         return self.state()
+
+    def _commit(self, version: int, buckets: Sequence[int], compacted: bool) -> None:
+        self.spark.createDataFrame([(version, list(buckets), compacted)],
+                                   "version int, buckets array<int>, compacted boolean").write.mode(
+            "overwrite").parquet(f"{self.root}/v={version}/done")
+
+    def compact(self) -> None:
+        """Write the current state and all ledger slices as one new version."""
+        marks = self._markers()
+        if marks is None:
+            return
+        nxt = self.version() + 1
+        live = self._since_compaction(marks).select("version", F.explode("buckets").alias("bucket")).collect()
+        ledger_paths = [f"{self.root}/v={r.version}/ledger/bucket={r.bucket}" for r in live]
+        state = self.state()
+        base = f"{self.root}/v={nxt}"
+        buckets = []
+        if state is not None:
+            state = state.drop("bucket").withColumn("bucket", self._bucket())
+            (state.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{base}/state"))
+            buckets = sorted(r[0] for r in state.select("bucket").distinct().collect())
+        if ledger_paths:
+            ledger = self.spark.read.parquet(*ledger_paths).select(
+                *self.row_id,
+                F.regexp_extract(F.col("_metadata.file_path"), r"/bucket=(\d+)/", 1).cast("int").alias("bucket"))
+            ledger = ledger.distinct()
+            ledger.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/ledger")
+        self._commit(nxt, buckets, compacted=True)

@@ -51,7 +51,8 @@ def risk_table(spark: SparkSession, root: str) -> LatestTable:
     return LatestTable(spark, root, ["risk_id"], "order", ["file_id", "doc_index", "pos"])
 
 
-def _by_landing_month(files: DataFrame):
+def batches_by_landing_month(files: DataFrame):
+    """The landed files split by landing month, oldest first (the months are few and collected)."""
     months = [r[0] for r in files.select(F.trunc(F.to_date("landed_at"), "MM").alias("m")).distinct()
               .orderBy("m").collect()]
     for m in months:
@@ -63,7 +64,7 @@ def merge_in_landing_order(table: LatestTable, files: DataFrame, rows) -> DataFr
 
     An input with no documents gives an empty table of the same columns.
     """
-    batches = list(_by_landing_month(files))
+    batches = list(batches_by_landing_month(files))
     for batch in batches:
         table.merge(rows(batch))
     if batches:

@@ -69,9 +69,20 @@ def ingested_documents(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(f"{out}/documents").drop("batch")
 
 
+# Micro-batches between two compactions of the current-case table.
+COMPACT_EVERY = 100
+
+
 def current_case_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Upsert one micro-batch of landed files into the current-case table under ``root``."""
-    case_table(batch.sparkSession, root).merge(case_rows(batch))
+    """Upsert one micro-batch of landed files into the current-case table under ``root``.
+
+    Every ``COMPACT_EVERY`` batches the table is compacted, which bounds the
+    ledger slices a merge reads.
+    """
+    table = case_table(batch.sparkSession, root)
+    table.merge(case_rows(batch))
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        table.compact()
 
 
 def start_case_current(spark: SparkSession, source: str, root: str, checkpoint: str,

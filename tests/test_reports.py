@@ -392,3 +392,20 @@ def test_queries_read_an_exported_document_table_alike(spark, tables_small, tmp_
     finally:
         spark.conf.unset(DOCUMENTS_TABLE_SETTING)
     assert read == parsed
+
+
+def test_compaction_keeps_state_and_idempotence(spark, tables, tmp_path):
+    from docflat.plans.corpus import landing
+
+    files = landing(spark, tables)
+    table = upserts.case_table(spark, str(tmp_path / "current"))
+    batches = list(upserts.batches_by_landing_month(files))
+    for batch in batches:
+        table.merge(upserts.case_rows(batch))
+    before = rows(table.state().drop("bucket"))
+    table.compact()
+    assert rows(table.state().drop("bucket")) == before
+    # Re-merging every batch after compaction changes nothing.
+    for batch in batches:
+        table.merge(upserts.case_rows(batch))
+    assert rows(table.state().drop("bucket")) == before
