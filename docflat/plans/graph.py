@@ -6,7 +6,9 @@ min-label propagation run entirely as DataFrame joins and aggregations:
 every round each key takes the smallest label of its cases and each case
 the smallest label of its keys.  ``min`` combines on the map side, so a
 key shared by a huge number of cases is reduced inside each task before
-its shuffle; the rounds stop when no label changes.  Each round's labels
+its shuffle; each round also jumps every label to its label's label, so
+long chains of shared parties collapse in logarithmically many rounds; the
+rounds stop when no label changes.  Each round's labels
 are checkpointed to the session's checkpoint folder to keep the lineage
 short and to survive lost executors.
 """
@@ -44,8 +46,12 @@ def components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_roun
     for _ in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
         offer = edges.join(key_label, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        nxt = labels.join(offer, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")).checkpoint()
+        hooked = labels.join(offer, "node", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
+        # Pointer jumping: take the label of the label, which halves chain lengths every round.
+        parents = hooked.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+        nxt = hooked.join(parents, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")).checkpoint()
         changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = nxt

@@ -409,3 +409,14 @@ def test_compaction_keeps_state_and_idempotence(spark, tables, tmp_path):
     for batch in batches:
         table.merge(upserts.case_rows(batch))
     assert rows(table.state().drop("bucket")) == before
+
+
+def test_components_of_a_long_chain(spark):
+    from docflat.plans.graph import components
+
+    # Made-up chain of 200 nodes, each sharing one key with the next, plus an isolated node.
+    nodes = spark.createDataFrame([(f"n{i:04d}",) for i in range(201)], "node string")
+    edges = spark.createDataFrame([(f"n{i:04d}", f"k{i}") for i in range(199)] +
+                                  [(f"n{i + 1:04d}", f"k{i}") for i in range(199)], "node string, key string")
+    got = {r.node: r.component for r in components(spark, nodes, edges).collect()}
+    assert all(got[f"n{i:04d}"] == "n0000" for i in range(200)) and got["n0200"] == "n0200"
