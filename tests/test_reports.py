@@ -420,3 +420,19 @@ def test_components_of_a_long_chain(spark):
                                   [(f"n{i + 1:04d}", f"k{i}") for i in range(199)], "node string, key string")
     got = {r.node: r.component for r in components(spark, nodes, edges).collect()}
     assert all(got[f"n{i:04d}"] == "n0000" for i in range(200)) and got["n0200"] == "n0200"
+
+
+def test_export_rerun_replaces_only_its_dates(spark, tables, tmp_path):
+    from pyspark.sql import functions as F
+
+    from docflat.plans.corpus import landing
+    from docflat.sources.landing import documents as parse
+
+    path = str(tmp_path / "docs")
+    docs = parse(landing(spark, tables))
+    exports.export_documents(docs, path)
+    first = rows(spark.read.parquet(path).select("file_id", "doc_index", "landed_date"))
+    month = docs.select(F.trunc(F.to_date("landed_at"), "MM").alias("m")).distinct().orderBy("m").first()[0]
+    exports.export_documents(docs.where(F.trunc(F.to_date("landed_at"), "MM") == F.lit(month)), path)
+    exports.export_documents(docs.where(F.trunc(F.to_date("landed_at"), "MM") == F.lit(month)), path)
+    assert rows(spark.read.parquet(path).select("file_id", "doc_index", "landed_date")) == first
