@@ -55,23 +55,37 @@ def read_landing_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str, pattern: str | None = "*.json",
-                        recursive: bool = True) -> DataFrame:
+                        recursive: bool = True, include_empty: bool = False) -> DataFrame:
     """Files under ``folder`` as landed-file rows, read in parallel by Spark.
 
     ``file_id`` is a stable hash of the path, ``landed_at`` the modification
     time.  ``pattern`` is a glob on file names; names starting with ``_`` or
-    ``.`` are never listed, as with every Spark file source.
+    ``.`` are never listed, as with every Spark file source.  Spark's file
+    scans skip zero-byte files; ``include_empty`` adds them back from the
+    listing Spark already holds, as rows with empty bytes and no landing
+    time, so a validation report covers every file.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.load(folder)
-    return files.select(
+    raw = reader.load(folder)
+    files = raw.select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").alias("raw_bytes"),
     )
+    if not include_empty:
+        return files
+    # The listing spells local paths file:///x where the scan spells them file:/x.
+    def same(c):
+        return F.regexp_replace(c, r"^file:/+", "file:/")
+
+    listed = spark.createDataFrame([(p,) for p in raw.inputFiles()], "path string").select(same(F.col("path")).alias("path"))
+    empty = listed.join(files.select(F.col("file_path").alias("path")), "path", "left_anti").select(
+        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_path"),
+        F.lit(None).cast("timestamp_ntz").alias("landed_at"), F.lit(bytearray()).cast("binary").alias("raw_bytes"))
+    return files.unionByName(empty)
 
 
 def file_name(path: Column | str = "file_path") -> Column:

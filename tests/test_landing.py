@@ -100,3 +100,24 @@ def test_reader_modes(spark, tmp_path):
     assert len(bad) == 9 and all(r.serviceHeader is None and r.doc_index == 0 for r in bad)
     with pytest.raises(ValueError):
         read_documents(spark, str(tmp_path), mode="FAILFAST")
+
+
+def test_folder_validation_and_compaction(spark, tmp_path):
+    import pytest
+
+    from docflat.plans.scans import compact_folder, scan_lines, validate_folder
+    from tests.reference import classify
+
+    src = tmp_path / "landing"
+    src.mkdir()
+    for file_id, path, raw in FILES:
+        (src / path.rsplit("/", 1)[-1]).write_bytes(raw)
+    got = {r.file_path.rsplit("/", 1)[-1]: r.status for r in validate_folder(spark, str(src)).collect()}
+    want = {p.rsplit("/", 1)[-1]: classify(p, raw)[0] for _, p, raw in FILES if not p.rsplit("/", 1)[-1].startswith("_")}
+    assert got == want
+    with pytest.raises(ValueError):
+        compact_folder(spark, str(src), str(src / "staged"))
+    lines = compact_folder(spark, str(src), str(tmp_path / "staged"))
+    assert all("\t" not in r.line and "\n" not in r.line for r in lines.collect())
+    # The raw tab inside a string is gone after compaction, so that file now yields a document.
+    assert scan_lines(spark, str(tmp_path / "staged")).count() == 5
