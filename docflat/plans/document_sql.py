@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docflat.functions import sqltext as S
 from docflat.plans.corpus import case_documents, table
+from docflat.sources.landing import DOCUMENTS_REFERENCE_SQL
 
 VIEW = "target_table"
 
@@ -151,7 +152,7 @@ SELECT r.category,
        count(*) AS n_risks,
        count_if({S.norm('r.result')} = 'HIGH') AS n_high,
        count({S.score_value('r.score')}) AS n_scored,
-       avg(double({S.score_value('r.score')})) AS avg_score,
+       try_divide(double(sum({S.score_value('r.score')})), count({S.score_value('r.score')})) AS avg_score,
        max({S.score_value('r.score')}) AS max_score
 FROM target_table LATERAL VIEW explode(data.risks) t AS r
 GROUP BY r.category
@@ -351,3 +352,65 @@ def sql_array_map_fns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Individuals' position lists inspected without unnesting: size, membership, sorted, first, counts."""
     df = _run(spark, tables_dir, ARRAY_MAP_SQL, ["data.kyc.individuals.id", "data.kyc.individuals.positions"])
     return df.withColumn("n_positions", df["n_positions"].cast("int"))
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_lateral_view: risks with their positions, riskless documents as one row.
+LATERAL_VIEW_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+SELECT file_id, doc_index, CAST(k AS INTEGER) AS pos, CAST(json_extract(doc, '$.data.risks[' || k || '].id') AS BIGINT) AS risk_id,
+       json_extract_string(doc, '$.data.risks[' || k || '].category') AS category
+FROM (SELECT file_id, doc_index, doc, unnest(generate_series(0, CAST(json_array_length(doc, '$.data.risks') AS BIGINT) - 1)) AS k
+      FROM docs WHERE json_type(doc, '$.data.risks') = 'ARRAY' AND json_array_length(doc, '$.data.risks') > 0)
+UNION ALL
+SELECT file_id, doc_index, NULL, NULL, NULL FROM docs
+WHERE json_type(doc, '$.data.risks') IS DISTINCT FROM 'ARRAY' OR json_array_length(doc, '$.data.risks') = 0
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_grouping_sets: risk counts by division and category with subtotals.
+GROUPING_SETS_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+, r AS (SELECT json_extract_string(doc, '$.data.reviewCase.division') AS division,
+              json_extract_string(unnest(json_extract(doc, '$.data.risks[*]')), '$.category') AS category
+        FROM docs WHERE json_type(doc, '$.data.risks') = 'ARRAY')
+SELECT CAST(grouping(division) + grouping(category) AS INTEGER) AS level, division, category, count(*) AS n_risks
+FROM r GROUP BY GROUPING SETS ((division, category), (division), ())
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_aggregate: per-category risk counts and score statistics.
+AGGREGATE_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r""", risk AS (
+  SELECT file_id, doc_index, doc, unnest(json_extract(doc, '$.data.risks[*]')) AS r
+  FROM docs WHERE json_type(doc, '$.data.risks') = 'ARRAY')
+
+SELECT json_extract_string(r, '$.category') AS category, count(*) AS n_risks,
+       count(*) FILTER (WHERE upper(regexp_replace(json_extract_string(r, '$.result'), '^\s+|\s+$', '', 'g')) = 'HIGH') AS n_high,
+       count(CASE WHEN regexp_matches(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END) AS n_scored,
+       CAST(sum(CASE WHEN regexp_matches(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END) AS DOUBLE) / count(CASE WHEN regexp_matches(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END) AS avg_score,
+       max(CASE WHEN regexp_matches(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END) AS max_score
+FROM risk GROUP BY 1
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_math_cast: risk scores read as numbers and banded.
+MATH_CAST_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r""", risk AS (
+  SELECT file_id, doc_index, doc, unnest(json_extract(doc, '$.data.risks[*]')) AS r
+  FROM docs WHERE json_type(doc, '$.data.risks') = 'ARRAY')
+
+SELECT file_id, doc_index, CAST(json_extract(r, '$.id') AS BIGINT) AS risk_id, json_extract_string(r, '$.score') AS score_text,
+       CASE WHEN regexp_matches(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END AS score_value,
+       CASE WHEN regexp_matches(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END IS NOT NULL AS is_numeric,
+       CAST(10 * floor(CASE WHEN regexp_matches(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END / 10) AS INTEGER) AS score_band
+FROM risk
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_join_semi_anti: individuals with their exception flag and PEP-match count.
+SEMI_ANTI_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r""", ind AS (
+  SELECT file_id, doc_index, unnest(json_extract(doc, '$.data.kyc.individuals[*]')) AS i
+  FROM docs WHERE json_type(doc, '$.data.kyc.individuals') = 'ARRAY')
+
+SELECT file_id, doc_index, CAST(json_extract(i, '$.id') AS BIGINT) AS individual_id,
+       coalesce(json_type(i, '$.exceptions') = 'ARRAY' AND json_array_length(i, '$.exceptions') > 0, false) AS has_exceptions,
+       CAST(coalesce(len(list_filter(json_extract_string(i, '$.exceptions[*].code'),
+            lambda c: upper(regexp_replace(c, '^\s+|\s+$', '', 'g')) = 'PEP_MATCH')), 0) AS INTEGER) AS n_pep
+FROM ind
+"""

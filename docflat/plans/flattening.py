@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docflat.functions.columns import count_elements
 from docflat.operators.nested import flatten, flatten_struct as widen, project, unnest, unnest_chain
 from docflat.plans.corpus import case_documents
+from docflat.sources.landing import DOCUMENTS_REFERENCE_SQL
 
 KEY = ["file_id", "doc_index"]
 
@@ -123,3 +124,47 @@ def flatten_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _docs(spark, tables_dir, None)
     return flatten(docs, explode=["data.reviewCase.reviewEvents", "data.reviewCase.reviewEvents.details"],
                    outer=True, other_arrays="json")
+
+
+# Reference SQL (DuckDB, over ``case_files``) for project_nested: nested fields selected by path.
+PROJECT_NESTED_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+SELECT file_id, doc_index,
+       json_extract_string(doc, '$.data.reviewCase.caseStatus') AS caseStatus,
+       json_extract_string(doc, '$.data.reviewCase.portfolioCode') AS portfolioCode,
+       CAST(json_extract(doc, '$.data.reviewCase.existingRiskRate') AS BOOLEAN) AS existingRiskRate,
+       json_extract_string(doc, '$.serviceHeader.brand') AS brand,
+       json_extract_string(doc, '$.serviceHeader.dataSource') AS dataSource
+FROM docs
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for project_alias: clashing leaves renamed parent_leaf.
+PROJECT_ALIAS_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+SELECT file_id, doc_index, json_extract_string(doc, '$.data.reviewCase.lastUpdateUser') AS reviewCase_lastUpdateUser,
+       json_extract_string(doc, '$.data.reviewCase.lastUpdateTimeStamp') AS reviewCase_lastUpdateTimeStamp,
+       json_extract_string(doc, '$.serviceHeader.userId') AS serviceHeader_userId,
+       json_extract_string(doc, '$.data.reviewCase.bin') AS reviewCase_bin
+FROM docs
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for flatten_struct: the service header widened into prefixed columns.
+FLATTEN_STRUCT_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+SELECT file_id, doc_index, json_extract_string(doc, '$.serviceHeader.brand') AS serviceHeader_brand,
+       json_extract_string(doc, '$.serviceHeader.identifier') AS serviceHeader_identifier,
+       json_extract_string(doc, '$.serviceHeader.userId') AS serviceHeader_userId,
+       json_extract_string(doc, '$.serviceHeader.dataSource') AS serviceHeader_dataSource
+FROM docs
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for unnest_array: one row per individual with its own fields.
+UNNEST_ARRAY_SQL = DOCUMENTS_REFERENCE_SQL + r""", ind AS (
+  SELECT file_id, doc_index, unnest(json_extract(doc, '$.data.kyc.individuals[*]')) AS i
+  FROM docs WHERE json_type(doc, '$.data.kyc.individuals') = 'ARRAY')
+
+SELECT CAST(json_extract(i, '$.id') AS BIGINT) AS id, json_extract_string(i, '$.fullName') AS fullName,
+       json_extract_string(i, '$.birthDate') AS birthDate, json_extract_string(i, '$.email') AS email,
+       json_extract_string(i, '$.ekycFlag') AS ekycFlag
+FROM ind
+"""

@@ -282,3 +282,32 @@ CASE_KEY_FIELDS = (
     "data.kyc.individuals.caseReferenceNumber",
     "data.reviewCase.lastUpdateTimeStamp",
 )
+
+
+# Reference SQL (DuckDB dialect, over the landing table as ``case_files``): a ``docs`` CTE with one
+# row per document (file_id, doc_index, doc as JSON) of every valid document file.  Reference
+# queries of single reports append their SELECT to it.
+DOCUMENTS_REFERENCE_SQL = r"""
+WITH named AS (
+  SELECT file_id,
+         CASE WHEN starts_with(hex(raw_bytes), 'EFBBBF') THEN unhex(substr(hex(raw_bytes), 7)) ELSE raw_bytes END AS body
+  FROM case_files
+  WHERE regexp_extract(file_path, '[^/]*$') LIKE '%.json'
+    AND NOT starts_with(regexp_extract(file_path, '[^/]*$'), '_')
+    AND NOT starts_with(regexp_extract(file_path, '[^/]*$'), '.')
+),
+roots AS (
+  SELECT file_id, txt::JSON AS j
+  FROM (SELECT file_id, try(decode(body)) AS txt FROM named)
+  WHERE txt IS NOT NULL AND json_valid(txt)
+),
+docs AS (
+  SELECT file_id, 0 AS doc_index, j AS doc FROM roots WHERE json_type(j) = 'OBJECT'
+  UNION ALL
+  SELECT file_id, CAST(k AS INTEGER) AS doc_index, json_extract(j, '$[' || k || ']') AS doc
+  FROM (SELECT file_id, j, unnest(generate_series(0, CAST(json_array_length(j) AS BIGINT) - 1)) AS k
+        FROM roots
+        WHERE json_type(j) = 'ARRAY'
+          AND len(list_filter(json_extract(j, '$[*]'), lambda x: json_type(x) <> 'OBJECT')) = 0)
+)
+"""
