@@ -414,3 +414,58 @@ SELECT file_id, doc_index, CAST(json_extract(i, '$.id') AS BIGINT) AS individual
             lambda c: upper(regexp_replace(c, '^\s+|\s+$', '', 'g')) = 'PEP_MATCH')), 0) AS INTEGER) AS n_pep
 FROM ind
 """
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_filter: high or referred risks with a high score or no rule.
+FILTER_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r""", risk AS (
+  SELECT file_id, doc_index, doc, unnest(json_extract(doc, '$.data.risks[*]')) AS r
+  FROM docs WHERE json_type(doc, '$.data.risks') = 'ARRAY')
+
+, s AS (SELECT file_id, doc_index, r, CASE WHEN regexp_matches(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(regexp_replace(json_extract_string(r, '$.score'), '^\s+|\s+$', '', 'g') AS DECIMAL(10,2)) END AS sv, upper(regexp_replace(json_extract_string(r, '$.result'), '^\s+|\s+$', '', 'g')) AS res FROM risk)
+SELECT file_id, doc_index, CAST(json_extract(r, '$.id') AS BIGINT) AS risk_id, json_extract_string(r, '$.category') AS category,
+       res AS result_norm, sv AS score_value, CASE WHEN sv >= 50 THEN 'score' ELSE 'no_rule' END AS flagged_by
+FROM s
+WHERE res IN ('HIGH', 'REFER')
+  AND (sv >= 50 OR json_extract_string(r, '$.ruleId') IS NULL
+       OR regexp_replace(json_extract_string(r, '$.ruleId'), '^\s+|\s+$', '', 'g') = '')
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_subquery: documents with more risks than average and a PEP match.
+SUBQUERY_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+, d AS (SELECT file_id, doc_index, doc, coalesce(list_filter(json_extract_string(doc, '$.data.risks[*].caseReferenceNumber'), lambda x: x IS NOT NULL)[1], list_filter(json_extract_string(doc, '$.data.kyc.individuals[*].caseReferenceNumber'), lambda x: x IS NOT NULL)[1]) AS case_reference,
+               CAST(CASE WHEN json_type(doc, '$.data.risks') = 'ARRAY' THEN json_array_length(doc, '$.data.risks') ELSE 0 END AS INTEGER) AS n_risks
+        FROM docs)
+SELECT file_id, doc_index, case_reference, n_risks FROM d
+WHERE n_risks > (SELECT avg(n_risks) FROM d)
+  AND len(list_filter(json_extract_string(doc, '$.data.kyc.individuals[*].exceptions[*].code'),
+                      lambda c: upper(regexp_replace(c, '^\s+|\s+$', '', 'g')) = 'PEP_MATCH')) > 0
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_set_ops: cases with a high risk, an individual exception or both.
+SET_OPS_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+, d AS (SELECT doc, coalesce(list_filter(json_extract_string(doc, '$.data.risks[*].caseReferenceNumber'), lambda x: x IS NOT NULL)[1], list_filter(json_extract_string(doc, '$.data.kyc.individuals[*].caseReferenceNumber'), lambda x: x IS NOT NULL)[1]) AS c FROM docs),
+a AS (SELECT c FROM d WHERE c IS NOT NULL AND len(list_filter(json_extract_string(doc, '$.data.risks[*].result'),
+                 lambda x: upper(regexp_replace(x, '^\s+|\s+$', '', 'g')) = 'HIGH')) > 0),
+e AS (SELECT c FROM d WHERE c IS NOT NULL
+        AND len(json_extract(doc, '$.data.kyc.individuals[*].exceptions[*]')) > 0)
+SELECT c AS case_reference, true AS in_both, false AS only_risk, false AS only_exception FROM (SELECT c FROM a INTERSECT SELECT c FROM e)
+UNION ALL SELECT c, false, true, false FROM (SELECT c FROM a EXCEPT SELECT c FROM e)
+UNION ALL SELECT c, false, false, true FROM (SELECT c FROM e EXCEPT SELECT c FROM a)
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_distinct: per-portfolio document, case and individual counts.
+DISTINCT_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+, d AS (SELECT doc, json_extract_string(doc, '$.data.reviewCase.portfolioCode') AS pc, coalesce(list_filter(json_extract_string(doc, '$.data.risks[*].caseReferenceNumber'), lambda x: x IS NOT NULL)[1], list_filter(json_extract_string(doc, '$.data.kyc.individuals[*].caseReferenceNumber'), lambda x: x IS NOT NULL)[1]) AS c FROM docs),
+per_doc AS (SELECT pc, count(*) AS documents, count(DISTINCT c) AS cases FROM d GROUP BY pc),
+ind AS (SELECT pc, unnest(json_extract(doc, '$.data.kyc.individuals[*]')) AS i FROM d
+        WHERE json_type(doc, '$.data.kyc.individuals') = 'ARRAY'),
+per_ind AS (SELECT pc, count(DISTINCT CAST(json_extract(i, '$.id') AS BIGINT)) AS individuals,
+                   count(DISTINCT CASE WHEN json_type(i, '$.exceptions') = 'ARRAY' AND json_array_length(i, '$.exceptions') > 0
+                                       THEN CAST(json_extract(i, '$.id') AS BIGINT) END) AS excepted
+            FROM ind GROUP BY pc)
+SELECT p.pc AS portfolio_code, p.documents, p.cases, coalesce(i.individuals, 0) AS individuals, coalesce(i.excepted, 0) AS excepted
+FROM per_doc p LEFT JOIN per_ind i ON p.pc IS NOT DISTINCT FROM i.pc
+"""

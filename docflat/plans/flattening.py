@@ -168,3 +168,30 @@ SELECT CAST(json_extract(i, '$.id') AS BIGINT) AS id, json_extract_string(i, '$.
        json_extract_string(i, '$.ekycFlag') AS ekycFlag
 FROM ind
 """
+
+
+# Reference SQL (DuckDB, over ``case_files``) for unnest_with_parent: review events with their case's status and portfolio.
+UNNEST_WITH_PARENT_SQL = DOCUMENTS_REFERENCE_SQL + r""", ev AS (
+  SELECT file_id, doc_index, doc, unnest(json_extract(doc, '$.data.reviewCase.reviewEvents[*]')) AS e
+  FROM docs WHERE json_type(doc, '$.data.reviewCase.reviewEvents') = 'ARRAY')
+
+SELECT file_id, doc_index, json_extract_string(doc, '$.data.reviewCase.caseStatus') AS caseStatus,
+       json_extract_string(doc, '$.data.reviewCase.portfolioCode') AS portfolioCode,
+       CAST(json_extract(e, '$.eventID') AS BIGINT) AS eventID, json_extract_string(e, '$.eventType') AS eventType,
+       json_extract_string(e, '$.createDate') AS createDate, json_extract_string(e, '$.caseReferenceNumber') AS caseReferenceNumber
+FROM ev
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for unnest_siblings: each individual's exceptions crossed with its addresses.
+UNNEST_SIBLINGS_SQL = DOCUMENTS_REFERENCE_SQL + r""", ind AS (
+  SELECT file_id, doc_index, unnest(json_extract(doc, '$.data.kyc.individuals[*]')) AS i
+  FROM docs WHERE json_type(doc, '$.data.kyc.individuals') = 'ARRAY')
+
+, pairs AS (SELECT file_id, doc_index, i, unnest(json_extract(i, '$.exceptions[*]')) AS x
+            FROM ind WHERE json_type(i, '$.exceptions') = 'ARRAY')
+SELECT file_id, doc_index, CAST(json_extract(i, '$.id') AS BIGINT) AS individual_id,
+       CAST(json_extract(x, '$.id') AS BIGINT) AS exception_id, CAST(json_extract(a, '$.id') AS BIGINT) AS address_id
+FROM (SELECT file_id, doc_index, i, x, unnest(json_extract(i, '$.presentPreviousAddresses[*]')) AS a
+      FROM pairs WHERE json_type(i, '$.presentPreviousAddresses') = 'ARRAY')
+"""
