@@ -23,7 +23,7 @@ from docflat.functions.columns import (
 )
 from docflat.operators.joins import checked_broadcast
 from docflat.operators.ordering import ordered_within
-from docflat.operators.versions import current_documents, version_key
+from docflat.operators.versions import CURRENT_DOCUMENTS_REFERENCE_SQL, current_documents, version_key
 from docflat.plans.corpus import case_documents, landing, table
 
 RESULT_RANK = ["LOW", "MEDIUM", "HIGH", "REFER"]
@@ -263,3 +263,16 @@ def late_version_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("position").alias("landing_no"),
         F.coalesce(F.col("max_before_version") > F.col("version"), F.lit(False)).alias("newer_landed_before"),
         F.col("max_before_version").getField("version_ts").alias("latest_version_ts"))
+
+
+# Reference SQL (DuckDB, over ``case_files``) for portfolio_case_summary: the current case book per portfolio.
+PORTFOLIO_SUMMARY_REFERENCE_SQL = CURRENT_DOCUMENTS_REFERENCE_SQL + r"""
+SELECT json_extract_string(c.doc, '$.data.reviewCase.portfolioCode') AS portfolio_code, count(*) AS n_cases,
+       count(*) FILTER (WHERE upper(regexp_replace(json_extract_string(c.doc, '$.data.reviewCase.caseStatus'), '^\s+|\s+$', '', 'g')) = 'CLOSED') AS n_closed,
+       count(*) FILTER (WHERE len(list_filter(json_extract_string(c.doc, '$.data.risks[*].result'),
+                                              lambda x: upper(regexp_replace(x, '^\s+|\s+$', '', 'g')) = 'HIGH')) > 0) AS n_high,
+       avg(CASE WHEN json_type(c.doc, '$.data.risks') = 'ARRAY' THEN json_array_length(c.doc, '$.data.risks') ELSE 0 END) AS avg_risks,
+       CAST(sum(CASE WHEN json_type(c.doc, '$.data.kyc.individuals') = 'ARRAY'
+                     THEN json_array_length(c.doc, '$.data.kyc.individuals') ELSE 0 END) AS BIGINT) AS n_individuals
+FROM cur GROUP BY 1
+"""

@@ -469,3 +469,20 @@ per_ind AS (SELECT pc, count(DISTINCT CAST(json_extract(i, '$.id') AS BIGINT)) A
 SELECT p.pc AS portfolio_code, p.documents, p.cases, coalesce(i.individuals, 0) AS individuals, coalesce(i.excepted, 0) AS excepted
 FROM per_doc p LEFT JOIN per_ind i ON p.pc IS NOT DISTINCT FROM i.pc
 """
+
+
+# Reference SQL (DuckDB, over ``case_files``) for sql_join_equi: details left-joined to the individual of the same document.
+JOIN_EQUI_REFERENCE_SQL = DOCUMENTS_REFERENCE_SQL + r""", ev AS (
+  SELECT file_id, doc_index, doc, unnest(json_extract(doc, '$.data.reviewCase.reviewEvents[*]')) AS e
+  FROM docs WHERE json_type(doc, '$.data.reviewCase.reviewEvents') = 'ARRAY')
+
+, det AS (SELECT file_id, doc_index, doc, e, unnest(json_extract(e, '$.details[*]')) AS d
+          FROM ev WHERE json_type(e, '$.details') = 'ARRAY'),
+ind AS (SELECT file_id, doc_index, unnest(json_extract(doc, '$.data.kyc.individuals[*]')) AS i
+        FROM docs WHERE json_type(doc, '$.data.kyc.individuals') = 'ARRAY')
+SELECT det.file_id, det.doc_index, CAST(json_extract(e, '$.eventID') AS BIGINT) AS event_id,
+       CAST(json_extract(d, '$.id') AS BIGINT) AS detail_id, CAST(json_extract(d, '$.partyId') AS BIGINT) AS party_id,
+       json_extract_string(e, '$.eventType') AS event_type, json_extract_string(i, '$.fullName') AS full_name
+FROM det LEFT JOIN ind ON det.file_id = ind.file_id AND det.doc_index = ind.doc_index
+     AND CAST(json_extract(d, '$.partyId') AS BIGINT) = CAST(json_extract(i, '$.id') AS BIGINT)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from docflat.functions.columns import parse_time, score_value
 from docflat.operators.upsert import LatestTable
-from docflat.operators.versions import version_key
+from docflat.operators.versions import CURRENT_DOCUMENTS_REFERENCE_SQL, version_key
 from docflat.plans.corpus import landing
 from docflat.session import work_path
 from docflat.sources.landing import documents, with_case_keys
@@ -89,3 +89,11 @@ def risk_current_upsert(spark: SparkSession, tables_dir: str, root: str | None =
     state = merge_in_landing_order(table, landing(spark, tables_dir), risk_rows)
     return state.select("risk_id", "case_reference", "category", "result", "rule_id", "score_value", "file_id",
                         "updated_ts")
+
+
+# Reference SQL (DuckDB, over ``case_files``) for case_current_upsert: the current document of every case.
+CASE_CURRENT_REFERENCE_SQL = CURRENT_DOCUMENTS_REFERENCE_SQL + r"""
+SELECT case_reference, c.file_id, c.doc_index, c.version_ts,
+       json_extract_string(c.doc, '$.data.reviewCase.caseStatus') AS case_status, n_versions
+FROM cur
+"""
