@@ -276,3 +276,34 @@ SELECT json_extract_string(c.doc, '$.data.reviewCase.portfolioCode') AS portfoli
                      THEN json_array_length(c.doc, '$.data.kyc.individuals') ELSE 0 END) AS BIGINT) AS n_individuals
 FROM cur GROUP BY 1
 """
+
+
+# Reference SQL (DuckDB, over ``case_files``) for kyb_trading_questions: business-activity question tallies of the current case book.
+KYB_QUESTIONS_REFERENCE_SQL = CURRENT_DOCUMENTS_REFERENCE_SQL + r"""
+, k AS (SELECT case_reference, unnest(json_extract(c.doc, '$.data.kybs[*]')) AS k FROM cur
+        WHERE json_type(c.doc, '$.data.kybs') = 'ARRAY'),
+a AS (SELECT case_reference, unnest(json_extract(k, '$.tradingActivities[*]')) AS a FROM k
+      WHERE json_type(k, '$.tradingActivities') = 'ARRAY'),
+q AS (SELECT case_reference, unnest(json_extract(a, '$.details[*]')) AS q FROM a WHERE json_type(a, '$.details') = 'ARRAY'),
+g AS (SELECT json_extract_string(q, '$.questionId') AS question_id, count(*) AS n_asked,
+             count(*) FILTER (WHERE json_type(q, '$.questionResponse') = 'BOOLEAN' AND CAST(json_extract(q, '$.questionResponse') AS BOOLEAN)) AS n_yes,
+             count(*) FILTER (WHERE json_type(q, '$.questionResponse') = 'BOOLEAN' AND NOT CAST(json_extract(q, '$.questionResponse') AS BOOLEAN)) AS n_no,
+             count(DISTINCT case_reference) AS n_cases
+      FROM q GROUP BY 1)
+SELECT question_id, n_asked, n_yes, n_no, CASE WHEN n_yes + n_no > 0 THEN n_yes / (n_yes + n_no) END AS yes_share, n_cases FROM g
+"""
+
+
+# Reference SQL (DuckDB, over ``case_files``) for exception_code_summary: exceptions of current parties per party type and code.
+EXCEPTION_CODES_REFERENCE_SQL = CURRENT_DOCUMENTS_REFERENCE_SQL + r"""
+, p AS (SELECT case_reference, 'individual' AS party_type, unnest(json_extract(c.doc, '$.data.kyc.individuals[*]')) AS p FROM cur
+        WHERE json_type(c.doc, '$.data.kyc.individuals') = 'ARRAY'
+        UNION ALL
+        SELECT case_reference, 'company', unnest(json_extract(c.doc, '$.data.kyc.companies[*]')) FROM cur
+        WHERE json_type(c.doc, '$.data.kyc.companies') = 'ARRAY'),
+x AS (SELECT case_reference, party_type, CAST(json_extract(p, '$.id') AS BIGINT) AS party_id,
+             unnest(json_extract(p, '$.exceptions[*]')) AS x FROM p WHERE json_type(p, '$.exceptions') = 'ARRAY')
+SELECT party_type, upper(regexp_replace(json_extract_string(x, '$.code'), '^\s+|\s+$', '', 'g')) AS code, count(*) AS n_exceptions, count(DISTINCT case_reference) AS n_cases,
+       count(DISTINCT struct_pack(c := case_reference, p := party_id)) AS n_parties
+FROM x GROUP BY 1, 2
+"""

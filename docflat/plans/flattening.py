@@ -195,3 +195,18 @@ SELECT file_id, doc_index, CAST(json_extract(i, '$.id') AS BIGINT) AS individual
 FROM (SELECT file_id, doc_index, i, x, unnest(json_extract(i, '$.presentPreviousAddresses[*]')) AS a
       FROM pairs WHERE json_type(i, '$.presentPreviousAddresses') = 'ARRAY')
 """
+
+
+# Reference SQL (DuckDB, over ``case_files``) for unnest_outer: review events and details, childless parents kept as rows of nulls.
+UNNEST_OUTER_SQL = DOCUMENTS_REFERENCE_SQL + r"""
+, ev AS (SELECT file_id, doc_index, unnest(CASE WHEN json_type(doc, '$.data.reviewCase.reviewEvents') = 'ARRAY'
+                                                 AND json_array_length(doc, '$.data.reviewCase.reviewEvents') > 0
+                                            THEN json_extract(doc, '$.data.reviewCase.reviewEvents[*]') ELSE [NULL::JSON] END) AS e
+         FROM docs)
+SELECT file_id, doc_index, CAST(json_extract(e, '$.eventID') AS BIGINT) AS event_id,
+       CAST(json_extract(d, '$.id') AS BIGINT) AS detail_id, CAST(json_extract(d, '$.partyId') AS BIGINT) AS party_id
+FROM (SELECT file_id, doc_index, e,
+             unnest(CASE WHEN json_type(e, '$.details') = 'ARRAY' AND json_array_length(e, '$.details') > 0
+                         THEN json_extract(e, '$.details[*]') ELSE [NULL::JSON] END) AS d
+      FROM ev)
+"""
