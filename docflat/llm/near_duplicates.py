@@ -11,8 +11,8 @@ their union, and a group is what links reach.
    pairs centre-member become candidates.  They are compared on the full sets.
 4. Two members can be linked to each other without being linked to their centre.  Then they share
    many of their edits, that is, shingles that only one of centre and member has.  So members that share one
-   of their telling edits (see ``edits``) form the next round's buckets, until no new pair comes up.
-   No link is lost to the choice of a centre, and no bucket is expanded into all its pairs.
+   of their telling edits (see ``edits``) form the next round's buckets.  Rounds end when one finds no
+   further link, and no bucket is expanded into all its pairs.
 
 Texts without words have an empty set and are linked with nothing.  A text of one to four words is
 one shingle.  Rows without ``doc_id`` are their own group with a null ``component_id``.
@@ -106,25 +106,32 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id long, text_hash long, n_shingles long, set_key binary, buckets array<long>")
 
 
-def edits(centre: np.ndarray, member: np.ndarray) -> tuple[bool, np.ndarray]:
-    """Whether two sets are similar, and the edits by which a partner of the member can be found.
+def edits(centre: np.ndarray, member: np.ndarray) -> tuple[bool, np.ndarray, int]:
+    """Whether two sets are similar, and the edits by which partners of the member can be found.
+
+    Let the member lack ``lost`` of the centre's ``n`` shingles and have ``added`` others; it is near when
+    ``100 (n - lost) >= 85 (n + added)``.  Take two members that are linked.  Counting their sets gives
+    for the number of edits they share: ``185 shared > 100 lost + 85 added`` of a member whose partner is not
+    near, and ``100 shared >= 100 lost + 85 added - 15 n`` of a member that is not near itself.
 
-    Let the member lack ``lost`` of the centre's ``n`` shingles and have ``added`` others.  It is linked to the
-    centre when ``100 (n - lost) >= 85 (n + added)``.  If two members are linked and one of them, x, is not
-    linked to the centre, counting both sets gives for the number of edits that they share
-    ``185 shared > 100 lost + 85 added`` of the other one, and ``100 shared >= 100 lost + 85 added - 15 n`` of x.
     Of two lists in one common order that share t entries, all but the last t - 1 of each suffice to
-    find a common one.  Added shingles come first, as most of them are a member's own.
+    find a common one.  Added shingles come first, as most of them are a member's own.  The
+    returned edits find partners of the other sort (near or not), and the first of them, up to the
+    returned count, those that are not near either.
     """
     lost, added = np.setdiff1d(centre, member, True), np.setdiff1d(member, centre, True)
-    weight = 100 * len(lost) + SIMILAR * len(added)
+    size, weight = len(lost) + len(added), 100 * len(lost) + SIMILAR * len(added)
     beyond = weight - (100 - SIMILAR) * len(centre)
-    shared = -(-beyond // 100) if beyond > 0 else weight // (100 + SIMILAR) + 1
-    return beyond <= 0, np.concatenate([added, lost])[:len(lost) + len(added) - shared + 1]
+    shared = weight // (100 + SIMILAR) + 1
+    telling = np.concatenate([added, lost])
+    if beyond <= 0:
+        return True, telling[:size - shared + 1], 0
+    own = -(-beyond // 100)
+    return False, telling[:size - own + 1], size - max(own, shared) + 1
 
 
 def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(centre, id, near, edits)`` for each of ``pairs``, from the full sets; ``texts`` has ``(id, text)``."""
+    """``(centre, id, near, edits, n_first)`` for each of ``pairs``, from the full sets; ``texts`` has ``(id, text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, np.zeros(0)
         for batch in batches:
@@ -134,29 +141,35 @@ def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                     last, left = centre, shingles(one.as_py())
                 found.append(edits(left, shingles(two.as_py())))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([near for near, _ in found], pa.bool_()),
-                 pa.array([e.view(np.int64) for _, e in found], pa.list_(pa.int64()))], ["centre", "id", "near", "edits"])
+                [batch.column(0), batch.column(1), pa.array([near for near, _, _ in found], pa.bool_()),
+                 pa.array([e.view(np.int64) for _, e, _ in found], pa.list_(pa.int64())),
+                 pa.array([first for _, _, first in found], pa.int32())], ["centre", "id", "near", "edits", "n_first"])
 
     centres = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))
     return (pairs.join(texts, "id").join(centres, "centre").select("centre", "id", "centre_text", "text")
-            .mapInArrow(run, "centre long, id long, near boolean, edits array<long>"))
+            .mapInArrow(run, "centre long, id long, near boolean, edits array<long>, n_first int"))
 
 
 def stars(members: DataFrame) -> DataFrame:
-    """``(centre, id)`` for each bucket of ``(bucket, id, near)`` with two ids or more, one of them not near."""
-    open_buckets = (members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("near").alias("near"))
-                    .where("n > 1 and not near").select("bucket", "n"))
-    rows = stage(members.select("bucket", "id").join(open_buckets, "bucket"), "buckets")
+    """``(centre, id)`` for each bucket of ``(bucket, id, group, near, mixed)`` that can join two groups.
+
+    One of its ids is not near, and in a ``mixed`` bucket another one is.
+    """
+    open_buckets = (members.groupBy("bucket").agg(
+                        F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+                        F.min("near").alias("all_near"), F.max("near").alias("any_near"), F.first("mixed").alias("mixed"))
+                    .where("low != high and not all_near and (any_near or not mixed)").select("bucket", "n"))
+    rows = stage(members.select("bucket", "id", "group").join(open_buckets, "bucket"), "buckets")
     shared = rows.groupBy("id").agg(F.sum("n").alias("shared"))
     centres = (rows.join(shared, "id").groupBy("bucket")
-               .agg(F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("top"))
-               .select("bucket", (-F.col("top.id")).alias("centre")))
-    return rows.join(centres, "bucket").where("id != centre").select("centre", "id").distinct()
+               .agg(F.max(F.struct("shared", (-F.col("id")).alias("id"), "group")).alias("top"))
+               .select("bucket", (-F.col("top.id")).alias("centre"), F.col("top.group").alias("its_group")))
+    return rows.join(centres, "bucket").where("group != its_group").select("centre", "id").distinct()
 
 
 def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """All similar pairs needed to connect the classes ``(id, text_hash, buckets)``, as ``(a, b)``."""
-    members = classes.select(F.explode("buckets").alias("bucket"), "id", F.lit(False).alias("near"))
+    members = classes.select(F.explode("buckets").alias("bucket"), "id", F.col("id").alias("group"), F.lit(False).alias("near"), F.lit(False).alias("mixed"))
     pairs = stage(stars(members), "pairs")
     wanted = classes.select("id", "text_hash").join(pairs.select("id").union(pairs.select("centre")).distinct(), "id")
     texts = stage(docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"),
@@ -166,8 +179,15 @@ def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     while not pairs.isEmpty():
         found = stage(compared(pairs, texts), "compared")
         known = found if known is None else known.unionByName(found)
-        members = known.select(F.explode("edits").alias("edit"), "centre", "id", "near").select(
-            F.xxhash64("centre", "edit").alias("bucket"), "id", "near")
+        if found.where("near").isEmpty():
+            break
+        group = groups(known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b")))
+        families = known.join(found.select("centre").distinct(), "centre", "left_semi")
+        members = (families.select("centre", "id", "near", F.explode("edits").alias("edit"), F.lit(True).alias("mixed"))
+                   .unionByName(families.select("centre", "id", "near", F.explode(F.expr("slice(edits, 1, n_first)")).alias("edit"),
+                                                F.lit(False).alias("mixed")))
+                   .select(F.xxhash64("centre", "edit", "mixed").alias("bucket"), "id", "near", "mixed")
+                   .join(group, "id", "left").withColumn("group", F.coalesce("group", "id")))
         pairs = stage(stars(members).join(known, ["centre", "id"], "left_anti"), "pairs")
     if known is None:
         return pairs.select(F.col("centre").alias("a"), F.col("id").alias("b"))
