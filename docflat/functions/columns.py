@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Layout of every time text in the documents and the feed.
-TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+TIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
+DATE_TEXT = r"^\d{4}-\d{2}-\d{2}\z"
 # A plain decimal number: optional sign, digits, optional fraction.
 PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Leading or trailing white space.
@@ -89,7 +89,7 @@ def case_reference(data: Column | str = "data") -> Column:
 
 def count_elements(array: Column) -> Column:
     """Number of elements, 0 when the array is null or absent."""
-    return F.coalesce(F.size(array), F.lit(0)).cast("int")
+    return F.when(array.isNull(), 0).otherwise(F.size(array)).cast("int")
 
 
 def collapse_spaces(c: Column | str) -> Column:

@@ -35,10 +35,10 @@ def parse_time(x: str) -> str:
     parts = ", ".join(
         f"int(substring({x}, {start}, {length}))" for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))
     )
-    return (f"CASE WHEN {x} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$' "
+    return (f"CASE WHEN {x} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-5][0-9]\\\\z' "
             f"THEN try_make_timestamp_ntz({parts}, CAST(substring({x}, 18, 2) AS DECIMAL(8,6))) END")
 
 
 def parse_date(x: str) -> str:
     """``yyyy-MM-dd`` text as a date, else null."""
-    return f"CASE WHEN {x} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' THEN try_to_date({x}, 'yyyy-MM-dd') END"
+    return f"CASE WHEN {x} RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}\\\\z' THEN try_to_date({x}, 'yyyy-MM-dd') END"

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docflat.session import work_path
+
 
 def ordered_within(df: DataFrame, group: str, order: Sequence[str], lag: Sequence[str] = (),
                    lead: Sequence[str] = (), max_before: Sequence[str] = (),
@@ -35,7 +37,12 @@ def ordered_within(df: DataFrame, group: str, order: Sequence[str], lag: Sequenc
     n = partitions or max(spark.sparkContext.defaultParallelism,
                           int(spark.conf.get("spark.sql.shuffle.partitions")))
     keys = [F.col(group), *[F.col(c).asc_nulls_first() for c in order]]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    # The rows and the per-slice summary below must see the same slices.  Range borders are sampled anew
+    # for each plan, so the sliced rows are written once and both sides read them.
+    sliced = df.repartitionByRange(n, *keys).withColumn("_slice", F.spark_partition_id())
+    path = work_path(spark, "ordered")
+    sliced.write.parquet(path)
+    ranged = spark.read.schema(sliced.schema).parquet(path)
 
     local_w = Window.partitionBy("_slice", group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     local = ranged.select(

@@ -24,9 +24,6 @@ FEED_ROW = StructType([
     StructField("payload", StringType()),
 ])
 
-# Copies of a message are identical, arrival time included; a day bounds the dedup state.
-REDELIVERY_WINDOW = "1 day"
-
 
 def feed_rows(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """The feed folder as a stream of raw rows, oldest file first."""
@@ -37,9 +34,9 @@ def feed_rows(spark: SparkSession, source: str, files_per_batch: int = 1) -> Dat
 def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
     """Distinct messages of the feed folder as a stream."""
     rows = feed_rows(spark, source, files_per_batch)
-    # Watermarks need a zoned timestamp; the cast keeps the instant order of the zone-less times.
-    rows = rows.withColumn("arrival_time", F.col("arrived_at").cast("timestamp"))
-    return rows.withWatermark("arrival_time", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["msg_offset"])
+    # No watermark: it would also drop messages that arrive late for the first time.  The state holds
+    # one offset per message.
+    return rows.dropDuplicates(["msg_offset"])
 
 
 def _trigger(writer, available_now: bool):
