@@ -28,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from docflat.llm.links import groups
 from docflat.llm.staging import stage
@@ -42,17 +43,6 @@ _DONORS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        self[word] = value = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-_HASHES = _WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -61,30 +51,38 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 def shingles(text: bytes | None) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of a UTF-8 text."""
-    words = np.array(list(map(_HASHES.__getitem__, (text or b"").lower().split())), dtype=np.uint64)
-    if not len(words):
-        return words
+    found = (text or b"").lower().split()
+    if not found:
+        return np.zeros(0, np.uint64)
+    words = np.fromiter(map(xxh64_intdigest, found), np.uint64, len(found))
     width = min(WORDS, len(words))
     total = np.full(len(words) - width + 1, width, dtype=np.uint64)
     for offset in range(width):
         total = total * _ODD + words[offset:len(words) - width + 1 + offset]
-    return np.unique(_mixed(total))
+    total = np.sort(_mixed(total))
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
-def buckets(hashes: np.ndarray) -> list[int]:
-    """One bucket number per band.  Hashes are sorted, so a bin's least hash is its first."""
+def buckets(sets: list[np.ndarray]) -> list[list[int]]:
+    """One bucket number per band for each of some sets, none of them empty.
+
+    Hashes are sorted, so a bin's least hash is its first.
+    """
+    bins = np.arange(BINS, dtype=np.uint64)
     shift = np.uint64(64 - BINS.bit_length() + 1)
-    first = np.searchsorted(hashes, np.arange(BINS, dtype=np.uint64) << shift)
-    least = hashes[np.minimum(first, len(hashes) - 1)]
-    filled = (first < len(hashes)) & (least >> shift == np.arange(BINS, dtype=np.uint64))
-    if not filled.all():
-        empty = np.flatnonzero(~filled)
-        donor = _DONORS[empty]
-        least[empty] = least[donor[np.arange(len(empty)), filled[donor].argmax(axis=1)]]
-    bands = least[:BINS // BAND * BAND].reshape(-1, BAND)
-    total = np.arange(len(bands), dtype=np.uint64)
-    for column in bands.T:
-        total = _mixed(total * _ODD + column)
+    edges = bins << shift
+    least = np.empty((len(sets), BINS), np.uint64)
+    for row, hashes in zip(least, sets):
+        hashes.take(hashes.searchsorted(edges), mode="clip", out=row)
+    filled = least >> shift == bins
+    rows, empty = np.nonzero(~filled)
+    donor = _DONORS[empty]
+    chosen = filled[rows[:, None], donor].argmax(axis=1)
+    least[rows, empty] = least[rows, donor[np.arange(len(rows)), chosen]]
+    bands = least[:, :BINS // BAND * BAND].reshape(len(sets), BINS // BAND, BAND)
+    total = np.broadcast_to(np.arange(bands.shape[1], dtype=np.uint64), bands.shape[:2])
+    for place in range(BAND):
+        total = _mixed(total * _ODD + bands[:, :, place])
     return total.view(np.int64).tolist()
 
 
@@ -92,14 +90,15 @@ def sketches(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, n_shingles, set_key, buckets)`` for each row; documents with equal sets share ``set_key``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                s = shingles(text.as_py())
-                rows.append((len(s), blake2b(s.tobytes(), digest_size=16).digest(), buckets(s) if len(s) else None))
-            n, key, bands = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(n, pa.int64()), pa.array(key, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "n_shingles", "set_key", "buckets"])
+            for start in range(0, batch.num_rows, 100):
+                part = batch.slice(start, 100)
+                sets = [shingles(text.as_py()) for text in part.column(1)]
+                bands = iter(buckets([s for s in sets if len(s)]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), part.column(2), pa.array(map(len, sets), pa.int64()),
+                     pa.array([blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
+                     pa.array([next(bands) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                    ["doc_id", "text_hash", "n_shingles", "set_key", "buckets"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"),
                        F.xxhash64("text").alias("text_hash")).mapInArrow(
