@@ -7,20 +7,37 @@ array, so the walk is a few ordinary generator stages, not Python.  The
 rounds stop when no object or array is left; their number is the nesting
 depth of the data, not its size.
 
-The result is checkpointed to the session's checkpoint folder and the
-cached levels are then released.
+Each level is checkpointed in the session's checkpoint folder, so deep
+documents don't lengthen the plan.
 
-Output rows are ``(id, path, kind)`` for every field value: ``path`` uses
-the report notation (``[]`` after a name whose value is an array) and
+Output rows are ``(id, path, kind)`` for every field value: ``path`` joins
+names with ``.``, with ``[]`` after each array passed on the way, and
 ``kind`` is one of array, boolean, null, number, object, string.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflat.session import ensure_checkpoint_dir
+
+
+@contextmanager
+def repeated_keys_allowed(spark: SparkSession) -> Iterator[None]:
+    """While it holds, ``parse_json`` takes the last value of a repeated key instead of failing."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def _as_map(v: Column) -> Column:
     return F.call_function("try_variant_get", v, F.lit("$"), F.lit("map<string,variant>"))
@@ -43,42 +60,34 @@ def variant_kind(v: Column) -> Column:
     )
 
 
-def field_kinds(df: DataFrame, id_col: str, json_col: str, max_depth: int = 64) -> DataFrame:
+def field_kinds(df: DataFrame, id_col: str, json_col: str) -> DataFrame:
     """``(id, path, kind)`` for every field value at any depth of each JSON object in ``json_col``.
 
-    The rows of ``df`` must hold strictly valid JSON objects.
+    The rows of ``df`` must hold strictly valid JSON objects.  Of a key repeated in one object the last value counts.
     """
+    with repeated_keys_allowed(df.sparkSession):
+        return _field_kinds(df, id_col, json_col)
+
+
+def _field_kinds(df: DataFrame, id_col: str, json_col: str) -> DataFrame:
     frontier = df.select(F.col(id_col).alias("id"), F.lit(None).cast("string").alias("path"),
                          F.lit(False).alias("is_field"),
                          F.call_function("parse_json", F.col(json_col)).alias("v"))
     found: list[DataFrame] = []
-    cached: list[DataFrame] = []
-    for _ in range(max_depth):
-        typed = frontier.withColumn("kind", variant_kind(F.col("v"))).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(typed)
-        shown = F.when(F.col("kind") == "array", F.concat(F.col("path"), F.lit("[]"))).otherwise(F.col("path"))
-        found.append(typed.where("is_field").select("id", shown.alias("path"), "kind"))
+    ensure_checkpoint_dir(df.sparkSession)
+    while True:
+        typed = frontier.withColumn("kind", variant_kind(F.col("v"))).checkpoint()
+        found.append(typed.where("is_field").select("id", "path", "kind"))
         containers = typed.where(F.col("kind").isin("object", "array"))
         if containers.isEmpty():
             break
-        objects = containers.where(F.col("kind") == "object").select(
-            "id", "path", F.explode(_as_map(F.col("v"))).alias("key", "v"))
-        objects = objects.select(
+        is_object = F.col("kind") == "object"
+        elements = F.transform(_as_array(F.col("v")), lambda x: F.struct(F.lit(None).cast("string").alias("key"), x.alias("value")))
+        inside = containers.select("id", "path", "is_field", is_object.alias("is_object"),
+                                   F.explode(F.when(is_object, F.map_entries(_as_map(F.col("v")))).otherwise(elements)).alias("e"))
+        frontier = inside.select(
             "id",
-            F.when(F.col("path").isNull(), F.col("key")).otherwise(F.concat_ws(".", "path", "key")).alias("path"),
-            F.lit(True).alias("is_field"), "v")
-        arrays = containers.where(F.col("kind") == "array").select(
-            "id", F.concat(F.col("path"), F.lit("[]")).alias("path"), F.lit(False).alias("is_field"),
-            F.explode(_as_array(F.col("v"))).alias("v"))
-        frontier = objects.unionByName(arrays)
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    # Materialise once in the checkpoint folder, then release the cached levels.
-    from docflat.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    result = result.checkpoint()
-    for level in cached:
-        level.unpersist()
-    return result
+            F.when(F.col("is_object"), F.concat_ws(".", "path", "e.key"))
+            .when(F.col("is_field"), F.concat("path", F.lit("[]"))).otherwise(F.col("path")).alias("path"),
+            F.col("is_object").alias("is_field"), F.col("e.value").alias("v"))
+    return reduce(DataFrame.unionByName, found)

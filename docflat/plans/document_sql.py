@@ -43,7 +43,7 @@ def _run(spark: SparkSession, tables_dir: str, sql: str, fields=None) -> DataFra
 
 def sql_over_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documented risks query through the SQL entry."""
-    return _run(spark, tables_dir, RISKS_SQL, ["data.risks"])
+    return _run(spark, tables_dir, RISKS_SQL)
 
 
 FILTER_SQL = f"""

@@ -19,7 +19,7 @@ from docflat.functions.columns import count_elements, norm, parse_time
 from docflat.plans.corpus import case_documents, table
 from docflat.plans.document_sql import query
 from docflat.session import work_path
-from docflat.sources.landing import STRICT_JSON, single_json_value, strict_roots
+from docflat.sources.landing import STRICT_JSON, parse_json, single_json_value, strict_roots
 
 S = StringType()
 MESSAGE = StructType([
@@ -53,7 +53,7 @@ def parsed(events: DataFrame) -> DataFrame:
     """Adds ``ok`` (payload is one JSON object) and ``m`` (the payload parsed, null when not ok)."""
     ok = is_json_object(F.col("payload"))
     return events.withColumn("ok", ok).withColumn(
-        "m", F.when(F.col("ok"), F.from_json("payload", MESSAGE, STRICT_JSON)))
+        "m", F.when(F.col("ok"), parse_json(F.col("payload"), MESSAGE)))
 
 
 def digits_id(text) -> F.Column:

@@ -27,7 +27,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, StructType
 
 from docflat.functions.columns import case_reference, parse_time
 from docflat.sources.layout import CASE_DOCUMENT, prune
@@ -176,6 +176,30 @@ def valid_text(text: Column) -> Column:
             & roots.isNotNull() & ~F.exists(roots, lambda x: x.isNull()) & single_json_value(text))
 
 
+# Everything up to a number with a fraction or an exponent: other characters, whole strings, and integers.
+_NUMBER_AS_WRITTEN = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9]++(?![.eE0-9]))*+)'
+                      r'(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)')
+
+
+def _has_fractions(dtype: DataType) -> bool:
+    if isinstance(dtype, StructType):
+        return any(_has_fractions(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, ArrayType):
+        return _has_fractions(dtype.elementType)
+    return isinstance(dtype, FractionalType)
+
+
+def parse_json(text: Column, dtype: ArrayType | StructType) -> Column:
+    """A strict JSON text as ``dtype``; a number in a text field keeps its written form (``12.50``, ``1e2``).
+
+    ``from_json`` would rewrite such a number as a double, so it is quoted first.  A type with
+    fractional fields needs its numbers bare, so there text fields get the rewritten form.
+    """
+    if not _has_fractions(dtype):
+        text = F.regexp_replace(text, _NUMBER_AS_WRITTEN, '$1"$2"')
+    return F.from_json(text, dtype, STRICT_JSON)
+
+
 def explode_documents(texts: DataFrame, schema: StructType = CASE_DOCUMENT, text_col: str = "text",
                       check: bool = False) -> DataFrame:
     """One row per document of each text: an object root gives doc_index 0, an array one per element.
@@ -184,7 +208,7 @@ def explode_documents(texts: DataFrame, schema: StructType = CASE_DOCUMENT, text
     text yields no row) instead of as a filter, so it is evaluated where
     the parse is, after any exchange, rather than pushed below it.
     """
-    parsed = F.from_json(F.col(text_col), ArrayType(schema, True), STRICT_JSON)
+    parsed = parse_json(F.col(text_col), ArrayType(schema, True))
     if check:
         parsed = F.when(valid_text(F.col(text_col)), parsed)
     keep = [c for c in texts.columns if c != text_col]
