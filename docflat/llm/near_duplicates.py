@@ -12,7 +12,10 @@ their union, and a group is what links reach.
 4. Two members can be linked to each other without being linked to their centre.  Then they share
    many of their edits, that is, shingles that only one of centre and member has.  So members that share one
    of their telling edits (see ``edits``) form the next round's buckets.  Rounds end when one finds no
-   further link, and no bucket is expanded into all its pairs.
+   further link.
+5. A round tries one centre per bucket, so a link to a single member of a large group can remain.
+   The first round has compared every member of a bucket with its centre, so linked members share
+   a telling edit there.  Those that still are in different groups are compared pair by pair.
 
 Texts without words have an empty set and are linked with nothing.  A text of one to four words is
 one shingle.  Rows without ``doc_id`` are their own group with a null ``component_id``.
@@ -149,16 +152,37 @@ def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .mapInArrow(run, "centre long, id long, near boolean, edits array<long>, n_first int"))
 
 
-def stars(members: DataFrame) -> DataFrame:
-    """``(centre, id)`` for each bucket of ``(bucket, id, group, near, mixed)`` that can join two groups.
+def by_edit(families: DataFrame, group: DataFrame) -> DataFrame:
+    """``(bucket, id, near, mixed, group)``: members of one centre that share a telling edit meet in a bucket."""
+    return (families.select("centre", "id", "near", F.explode("edits").alias("edit"), F.lit(True).alias("mixed"))
+            .unionByName(families.select("centre", "id", "near", F.explode(F.expr("slice(edits, 1, n_first)")).alias("edit"),
+                                         F.lit(False).alias("mixed")))
+            .select(F.xxhash64("centre", "edit", "mixed").alias("bucket"), "id", "near", "mixed")
+            .join(group, "id", "left").withColumn("group", F.coalesce("group", "id")))
+
+
+def open_buckets(members: DataFrame) -> DataFrame:
+    """``(bucket, n)`` for each bucket of ``(bucket, id, group, near, mixed)`` that can join two groups.
 
     One of its ids is not near, and in a ``mixed`` bucket another one is.
     """
-    open_buckets = (members.groupBy("bucket").agg(
-                        F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
-                        F.min("near").alias("all_near"), F.max("near").alias("any_near"), F.first("mixed").alias("mixed"))
-                    .where("low != high and not all_near and (any_near or not mixed)").select("bucket", "n"))
-    rows = stage(members.select("bucket", "id", "group").join(open_buckets, "bucket"), "buckets")
+    return (members.groupBy("bucket").agg(
+                F.count(F.lit(1)).alias("n"), F.min("group").alias("low"), F.max("group").alias("high"),
+                F.min("near").alias("all_near"), F.max("near").alias("any_near"), F.first("mixed").alias("mixed"))
+            .where("low != high and not all_near and (any_near or not mixed)").select("bucket", "n"))
+
+
+def across(members: DataFrame) -> DataFrame:
+    """``(centre, id)``: all pairs within the open buckets that can join two groups."""
+    rows = stage(members.join(open_buckets(members).select("bucket"), "bucket"), "buckets")
+    centres = rows.where("not near").select("bucket", F.col("id").alias("centre"), F.col("group").alias("its_group"))
+    return (rows.join(centres, "bucket").where("group != its_group and (near or not mixed and centre < id)")
+            .select("centre", "id").distinct())
+
+
+def stars(members: DataFrame) -> DataFrame:
+    """``(centre, id)`` for each open bucket: its centre with the members of other groups."""
+    rows = stage(members.select("bucket", "id", "group").join(open_buckets(members), "bucket"), "buckets")
     shared = rows.groupBy("id").agg(F.sum("n").alias("shared"))
     centres = (rows.join(shared, "id").groupBy("bucket")
                .agg(F.max(F.struct("shared", (-F.col("id")).alias("id"), "group")).alias("top"))
@@ -174,22 +198,22 @@ def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
     texts = stage(docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"),
                               F.col("text").cast("string").cast("binary").alias("text"))
                   .join(wanted, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).drop("text_hash"), "texts")
-    known = None
-    while not pairs.isEmpty():
-        found = stage(compared(pairs, texts), "compared")
-        known = found if known is None else known.unionByName(found)
-        if found.where("near").isEmpty():
-            break
+    if pairs.isEmpty():
+        return pairs.select(F.col("centre").alias("a"), F.col("id").alias("b"))
+    first = known = found = stage(compared(pairs, texts), "compared")
+    group = classes.select("id", F.col("id").alias("group"))
+    while not found.where("near").isEmpty():
         group = groups(known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b")))
         families = known.join(found.select("centre").distinct(), "centre", "left_semi")
-        members = (families.select("centre", "id", "near", F.explode("edits").alias("edit"), F.lit(True).alias("mixed"))
-                   .unionByName(families.select("centre", "id", "near", F.explode(F.expr("slice(edits, 1, n_first)")).alias("edit"),
-                                                F.lit(False).alias("mixed")))
-                   .select(F.xxhash64("centre", "edit", "mixed").alias("bucket"), "id", "near", "mixed")
-                   .join(group, "id", "left").withColumn("group", F.coalesce("group", "id")))
-        pairs = stage(stars(members).join(known, ["centre", "id"], "left_anti"), "pairs")
-    if known is None:
-        return pairs.select(F.col("centre").alias("a"), F.col("id").alias("b"))
+        pairs = stage(stars(by_edit(families, group)).join(known, ["centre", "id"], "left_anti"), "pairs")
+        if pairs.isEmpty():
+            break
+        found = stage(compared(pairs, texts), "compared")
+        known = known.unionByName(found)
+    tried = known.select("centre", "id").union(known.select("id", "centre"))
+    rest = stage(across(by_edit(first, group)).join(tried, ["centre", "id"], "left_anti"), "pairs")
+    if not rest.isEmpty():
+        known = known.unionByName(stage(compared(rest, texts), "compared"))
     return known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b"))
 
 

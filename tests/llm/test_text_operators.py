@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from docflat.llm import (bpe, chat_windows, language_id, line_templates, near_duplicates, nearest, personal_data,
                          rule_ledger, slot_sharding, source_mix)
+from docflat.llm.links import groups
 
 DOCS = "doc_id long, text string, lang string, source string, row string, taken int"
 WORDS = [f"w{i}" for i in range(2000)]
@@ -66,6 +67,23 @@ def test_near_duplicates_match_all_pairs_without_a_common_original(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == similar_groups(rows)
 
 
+def test_a_text_linked_to_one_member_of_a_large_group_joins_it(spark):
+    rng = random.Random(7)
+    words = rng.choices(WORDS, k=200)
+    variants = [[*words[:at], f"own{i}", *words[at + 1:]] for i in range(1000) for at in [rng.randrange(30, 170)]]
+    variants[700] = words
+    linked = list(words)
+    for at in (5, 15, 185):
+        linked[at] = f"other{at}"
+    rows = [(i, " ".join(text), None) for i, text in enumerate([*variants, linked])]
+    sets = [{tuple(text[i:i + 5]) for i in range(196)} for text in [*variants, linked]]
+    assert [i for i, s in enumerate(sets[:-1]) if 100 * len(s & sets[-1]) >= 85 * len(s | sets[-1])] == [700]
+    table = docs(spark, rows)
+    one_bucket = table.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.array(F.lit(0)).alias("buckets"))
+    group = groups(near_duplicates.links(one_bucket, table)).collect()
+    assert len(group) == len(rows) and {r.group for r in group} == {0}
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     got = near_duplicates.near_duplicates(odd).collect()
     assert len(got) == odd.count()
