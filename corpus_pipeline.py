@@ -30,8 +30,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    verdict = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id", "text_hash").distinct()
+    """Keep one document of each group whose sets of word runs overlap by 80 percent."""
+    verdict = near_duplicates.near_duplicates(docs, similar=80).where("not kept").select("doc_id", "text_hash").distinct()
     packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
     return packed.join(verdict, ["doc_id", "text_hash"], "left_anti").select("row.*")
 

@@ -1,7 +1,7 @@
 """Near duplicates by one-permutation MinHash, banded buckets and star-shaped candidates.
 
 A document's set holds its distinct runs of five words, A-Z lower-cased.  Two
-documents are linked when their sets overlap by at least ``SIMILAR`` percent of
+documents are linked when their sets overlap by at least ``similar`` percent of
 their union, and a group is what links reach.
 
 1. Documents with equal sets are one class from here on, however many there are.
@@ -37,7 +37,6 @@ from docflat.llm.links import groups
 from docflat.llm.staging import stage
 
 WORDS = 5
-SIMILAR = 85
 BINS = 128
 BAND = 5
 
@@ -108,13 +107,13 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id long, text_hash long, n_shingles long, set_key binary, buckets array<long>")
 
 
-def edits(centre: np.ndarray, member: np.ndarray) -> tuple[bool, np.ndarray, int]:
+def edits(centre: np.ndarray, member: np.ndarray, similar: int) -> tuple[bool, np.ndarray, int]:
     """Whether two sets are similar, and the edits by which partners of the member can be found.
 
     Let the member lack ``lost`` of the centre's ``n`` shingles and have ``added`` others; it is near when
-    ``100 (n - lost) >= 85 (n + added)``.  Take two members that are linked.  Counting their sets gives
-    for the number of edits they share: ``185 shared > 100 lost + 85 added`` of a member whose partner is not
-    near, and ``100 shared >= 100 lost + 85 added - 15 n`` of a member that is not near itself.
+    ``100 (n - lost) >= s (n + added)``, where s is ``similar``.  Take two members that are linked.  Counting their
+    sets gives for the number of edits they share: ``(100 + s) shared > 100 lost + s added`` of a member whose partner
+    is not near, and ``100 shared >= 100 lost + s added - (100 - s) n`` of a member that is not near itself.
 
     Of two lists in one common order that share t entries, all but the last t - 1 of each suffice to
     find a common one.  Added shingles come first, as most of them are a member's own.  The
@@ -122,9 +121,9 @@ def edits(centre: np.ndarray, member: np.ndarray) -> tuple[bool, np.ndarray, int
     returned count, those that are not near either.
     """
     lost, added = np.setdiff1d(centre, member, True), np.setdiff1d(member, centre, True)
-    size, weight = len(lost) + len(added), 100 * len(lost) + SIMILAR * len(added)
-    beyond = weight - (100 - SIMILAR) * len(centre)
-    shared = weight // (100 + SIMILAR) + 1
+    size, weight = len(lost) + len(added), 100 * len(lost) + similar * len(added)
+    beyond = weight - (100 - similar) * len(centre)
+    shared = weight // (100 + similar) + 1
     telling = np.concatenate([added, lost])
     if beyond <= 0:
         return True, telling[:size - shared + 1], 0
@@ -132,7 +131,7 @@ def edits(centre: np.ndarray, member: np.ndarray) -> tuple[bool, np.ndarray, int
     return False, telling[:size - own + 1], size - max(own, shared) + 1
 
 
-def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def compared(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     """``(centre, id, near, edits, n_first)`` for each of ``pairs``, from the full sets; ``texts`` has ``(id, text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, left = None, np.zeros(0)
@@ -141,7 +140,7 @@ def compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             for centre, one, two in zip(*(batch.column(k) for k in (0, 2, 3))):
                 if centre != last:
                     last, left = centre, shingles(one.as_py())
-                found.append(edits(left, shingles(two.as_py())))
+                found.append(edits(left, shingles(two.as_py()), similar))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([near for near, _, _ in found], pa.bool_()),
                  pa.array([e.view(np.int64) for _, e, _ in found], pa.list_(pa.int64())),
@@ -190,7 +189,7 @@ def stars(members: DataFrame) -> DataFrame:
     return rows.join(centres, "bucket").where("group != its_group").select("centre", "id").distinct()
 
 
-def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
+def links(classes: DataFrame, docs: DataFrame, similar: int) -> DataFrame:
     """All similar pairs needed to connect the classes ``(id, text_hash, buckets)``, as ``(a, b)``."""
     members = classes.select(F.explode("buckets").alias("bucket"), "id", F.col("id").alias("group"), F.lit(False).alias("near"), F.lit(False).alias("mixed"))
     pairs = stage(stars(members), "pairs")
@@ -200,7 +199,7 @@ def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
                   .join(wanted, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).drop("text_hash"), "texts")
     if pairs.isEmpty():
         return pairs.select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    first = known = found = stage(compared(pairs, texts), "compared")
+    first = known = found = stage(compared(pairs, texts, similar), "compared")
     group = classes.select("id", F.col("id").alias("group"))
     while not found.where("near").isEmpty():
         group = groups(known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b")))
@@ -208,25 +207,26 @@ def links(classes: DataFrame, docs: DataFrame) -> DataFrame:
         pairs = stage(stars(by_edit(families, group)).join(known, ["centre", "id"], "left_anti"), "pairs")
         if pairs.isEmpty():
             break
-        found = stage(compared(pairs, texts), "compared")
+        found = stage(compared(pairs, texts, similar), "compared")
         known = known.unionByName(found)
     tried = known.select("centre", "id").union(known.select("id", "centre"))
     rest = stage(across(by_edit(first, group)).join(tried, ["centre", "id"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        known = known.unionByName(stage(compared(rest, texts), "compared"))
+        known = known.unionByName(stage(compared(rest, texts, similar), "compared"))
     return known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similar: int = 85) -> DataFrame:
     """``(doc_id, text_hash, n_shingles, component_id, kept)`` for each row of ``docs``.
 
     ``component_id`` is the smallest id in the row's group; only that document is ``kept``.
+    ``similar`` is the least overlap of two linked sets in percent of their union.
     """
     rows = stage(sketches(docs), "sketches")
     classes = stage(rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                     .agg(F.min(F.struct(F.col("doc_id").alias("id"), "text_hash", "buckets")).alias("first"))
                     .select("set_key", "first.*"), "classes")
-    group = groups(links(classes, docs))
+    group = groups(links(classes, docs, similar))
     classes = classes.join(group, "id", "left").select("set_key", F.coalesce("group", "id").alias("component"))
     return (rows.join(classes, "set_key", "left")
             .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component"))

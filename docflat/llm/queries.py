@@ -74,8 +74,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shingle count, group and verdict of each document."""
-    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents")).select(
+    """Shingle count, group and verdict of each document; 85 percent of the runs of words make a link."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), similar=85).select(
         "doc_id", "n_shingles", "component_id", "kept")
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from docflat.llm import (bpe, chat_windows, language_id, line_templates, near_duplicates, nearest, personal_data,
                          rule_ledger, slot_sharding, source_mix)
 from docflat.llm.links import groups
@@ -80,10 +81,18 @@ def test_a_text_linked_to_one_member_of_a_large_group_joins_it(spark):
     assert [i for i, s in enumerate(sets[:-1]) if 100 * len(s & sets[-1]) >= 85 * len(s | sets[-1])] == [700]
     table = docs(spark, rows)
     one_bucket = table.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), F.array(F.lit(0)).alias("buckets"))
-    group = groups(near_duplicates.links(one_bucket, table)).collect()
+    group = groups(near_duplicates.links(one_bucket, table, 85)).collect()
     assert len(group) == len(rows) and {r.group for r in group} == {0}
 
 
+def test_the_pipeline_drops_copies_that_overlap_by_four_fifths(spark):
+    words = WORDS[:100]
+    near = [*words[:50], "other", *words[51:80], "more", *words[81:]]
+    rows = [(1, " ".join(words), None), (2, " ".join(near), None)]
+    assert len({r[1] for r in similar_groups([r[:2] for r in rows]).values()}) == 2
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs(spark, rows), "").collect()] == [1]
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     got = near_duplicates.near_duplicates(odd).collect()
     assert len(got) == odd.count()
