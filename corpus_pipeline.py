@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflat.llm import bpe, language_id, line_templates, near_duplicates, source_mix
+from docflat.llm.staging import stage
 from docflat.session import work_path
 
 
@@ -30,10 +31,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group whose sets of word runs overlap by 80 percent."""
-    verdict = near_duplicates.near_duplicates(docs, similar=80).where("not kept").select("doc_id", "text_hash").distinct()
-    packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    return packed.join(verdict, ["doc_id", "text_hash"], "left_anti").select("row.*")
+    """Keep one row of each group whose sets of word runs overlap by 80 percent: that of the smallest id.
+
+    Rows get a key of their own, so copies that repeat an id or have none are in groups like all others.
+    """
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "rows")
+    texts = rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text"))
+    found = near_duplicates.near_duplicates(texts, similar=80).select(F.col("doc_id").alias("key"), "component_id")
+    doc_id = F.col("row.doc_id").cast("long")
+    first = (rows.select("key", doc_id.isNull().alias("no_id"), doc_id.alias("doc_id")).join(found, "key")
+             .groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "key")).alias("first")).select("first.key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,8 +66,8 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the stages to ``documents``; each reads what the one before has written."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for i, (_, stage) in enumerate(STAGES):
+    for i, (_, step) in enumerate(STAGES):
         path = work_path(spark, f"corpus-{i}")
-        stage(spark, docs, tables_dir).write.parquet(path)
+        step(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

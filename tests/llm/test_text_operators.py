@@ -93,6 +93,13 @@ def test_the_pipeline_drops_copies_that_overlap_by_four_fifths(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs(spark, rows), "").collect()] == [1]
 
 
+def test_the_pipeline_keeps_one_of_equal_rows_with_or_without_an_id(spark):
+    one, two = " ".join(WORDS[:50]), " ".join(WORDS[50:90])
+    rows = [(None, one, None), (7, one, None), (7, one, None), (3, one, None), (None, two, None), (None, two, None)]
+    got = corpus_pipeline.drop_near_duplicates(spark, docs(spark, rows), "").collect()
+    assert sorted((r.text == one, r.doc_id) for r in got) == [(False, None), (True, 3)]
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     got = near_duplicates.near_duplicates(odd).collect()
     assert len(got) == odd.count()
