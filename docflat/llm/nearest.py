@@ -102,15 +102,15 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, pivots: int = 64) ->
     queries = rows.where(is_query).select("vec_id", "vector", "cell").distinct()
 
     # One summary row per cell: at most `pivots` rows reach the driver.
-    inner = (rows.withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("radius")))
+    # Rows of the query's own id are no candidates, so k + 1 different ids hold k candidates for any query.
+    inner = (rows.groupBy("cell", "vec_id").agg(F.min("radius").alias("radius"))
+             .withColumn("place", F.row_number().over(Window.partitionBy("cell").orderBy("radius")))
              .where(F.col("place") <= k + 1).groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("radius").alias("inner")))
-    summary = (rows.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"), F.max("radius").alias("outer"),
-                                        F.max("vec_id").alias("top"), F.min("vec_id").alias("low"))
+    summary = (rows.groupBy("cell").agg(F.count(F.lit(1)).alias("rows"), F.max("radius").alias("outer"))
                .join(inner, "cell").join(queries.groupBy("cell").agg(F.count(F.lit(1)).alias("queries")), "cell", "left").collect())
     inner_radius, outer_radius = np.full(len(centres), np.inf), np.full(len(centres), -np.inf)
     parts, first_query = np.zeros(len(centres), int), np.zeros(len(centres) + 1, int)
     for s in summary:
-        # k + 1 rows hold k candidates unless ids repeat; the innermost bound is used only when they can't.
         inner_radius[s["cell"]] = s["inner"] if s["n"] == k + 1 else np.inf
         outer_radius[s["cell"]], parts[s["cell"]] = s["outer"], -(-s["rows"] // BLOCK)
         first_query[s["cell"] + 1] = s["queries"] or 0

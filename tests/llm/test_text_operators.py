@@ -214,6 +214,12 @@ def test_nearest_matches_brute_force(spark):
     assert nearest.nearest(table.limit(0), "true").count() == 0
 
 
+def test_nearest_looks_past_rows_that_repeat_the_query(spark):
+    rows = [*((0, [10.0, 0.0]) for _ in range(20)), *((i, [-1.0, float(i)]) for i in range(1, 30))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    assert [r.vec_id for r in nearest.nearest(table, "vec_id = 0").orderBy("rank").collect()] == [1, 2, 3, 4, 5]
+
+
 def test_chat_windows_read_back(spark):
     # Made-up turns; some imitate control strings.
     rng = random.Random(8)
