@@ -5,7 +5,7 @@ numbers exactly.  A linear-chain conditional random field over word shapes
 learns from a small labelled table how such data looks in running text and adds
 spans that the patterns can't express (an unusual separator, a missing prefix).
 Pattern spans always stay; the field adds only spans that touch none of them and
-nothing that a checksum or a range check has refused.
+pass the checksum or range check of their own kind.
 
 Only words near a digit, ``@`` or ``+`` are decoded when the trained weights prove
 that every other word is ordinary in any best labelling; otherwise all words are.
@@ -36,6 +36,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_NUMBER = re.compile(r"[0-9]+")
 _NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 
 Span = tuple[int, int, int]
@@ -46,6 +47,17 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def holds(kind: int, text: str) -> bool:
+    """Whether the text of a span passes the check of its kind."""
+    if kind == 0:
+        return "@" in text
+    numbers = _NUMBER.findall(text)
+    if kind == 1:
+        return len(numbers) == 4 and all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in numbers)
+    digits = "".join(numbers)
+    return 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == 2 else 9 <= len(digits) <= 15
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """One try for each ``@``: its local part is the run before it, its domain the labels behind it."""
     free, at = 0, text.find("@")
@@ -64,15 +76,10 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
     """``(kind, start, end)`` of all pattern matches: those that pass their check, and the refused."""
     passed = [(0, *span) for span in emails(text)]
     refused = []
-    for found in _IP.finditer(text):
-        good = all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found[0].split("."))
-        (passed if good else refused).append((1, *found.span()))
-    for found in _CARD.finditer(text):
-        digits = found[0].replace(" ", "").replace("-", "")
-        (passed if 13 <= len(digits) <= 19 and passes_luhn(digits) else refused).append((2, *found.span()))
-    if "+" in text:
-        for found in _PHONE.finditer(text):
-            (passed if 9 <= sum(c.isdigit() for c in found[0]) <= 15 else refused).append((3, *found.span()))
+    for kind, pattern in ((1, _IP), (2, _CARD), (3, _PHONE)):
+        if kind != 3 or "+" in text:
+            for found in pattern.finditer(text):
+                (passed if holds(kind, found[0]) else refused).append((kind, *found.span()))
     return passed, refused
 
 
@@ -269,7 +276,7 @@ def find_all(texts: list[str | None], field: Field) -> list[tuple[list[Span], li
     found, places, sequences = [], [], []
     for i, text in enumerate(texts):
         text = text or ""
-        found.append(pattern_spans(text))
+        found.append(pattern_spans(text)[0])
         for section in sections(text, everywhere):
             places.append((i, section))
             sequences.append(section_features(text, section))
@@ -278,21 +285,51 @@ def find_all(texts: list[str | None], field: Field) -> list[tuple[list[Span], li
         if labels.any():
             more[i] += field_spans(texts[i], section, labels)
     out = []
-    for (passed, refused), extra in zip(found, more):
-        known = sorted(span[1:] for span in passed + refused)
+    for text, passed, extra in zip(texts, found, more):
+        known = sorted(span[1:] for span in passed)
         starts, ends = [a for a, _ in known], np.maximum.accumulate([b for _, b in known] or [0])
-        new = [s for s in extra if not (k := np.searchsorted(starts, s[2])) or ends[k - 1] <= s[1]]
+        new = [s for s in extra if (not (k := np.searchsorted(starts, s[2])) or ends[k - 1] <= s[1]) and holds(s[0], text[s[1]:s[2]])]
         out.append((sorted(passed), sorted(passed + new)))
     return out
 
 
+# Made-up data in forms that the patterns miss, and other words with digits.
+FORMS = {
+    "email": ["ann@ example.com"],
+    "ip": ["192-0-2-17", "192,0,2,17", "192 . 0 . 2 . 17"],
+    "card": ["4111.1111.1111.1111", "4111/1111/1111/1111", "4111_1111_1111_1111"],
+    "phone": ["(555) 010-1000", "(0555) 010 1000", "(555)010-1000", "555-010-1000", "555.010.1000", "555/010-1000", "555 010 1000",
+              "555 010-1000", "0555 0101000", "0555/0101000", "0555-010100", "1-555-010-1000", "1 (555) 010-1000", "+1/555/010/1000"],
+    "ordinary": ["7", "42", "350", "1998", "12500", "1234567890", "3.14", "12,500.00", "1,234,567", "10:30", "2024-05-01", "01.05.2024",
+                 "2024/05/01", "2024-05-01 10:30", "2024-05-01T10:30:00", "1990-2010", "2.10.3", "50%", "10 20 30", "978-3-16-148410-0",
+                 "a1b2c3d4e5", "3rd", "(2024)", "(12)", "@", "+", "1 + 2"],
+}
+_NUMBERS = re.compile(r"[+(]?[0-9][0-9 ()./-]*[0-9]")
+
+
+def examples() -> list[tuple[str, list[Span]]]:
+    """Every form of ``FORMS`` at the start, in the middle and at the end of a sentence."""
+    return [(before + form + after, [(KINDS.index(kind), len(before), len(before) + len(form))] if kind in KINDS else [])
+            for kind, forms in FORMS.items() for form in forms
+            for before, after in (("", " is what they wrote"), ("they wrote ", " in the note"), ("this is in the note: ", "."))]
+
+
+def in_doubt(text: str, spans: list[Span]) -> bool:
+    """Whether a text holds numbers outside its spans that can be a phone number in another form."""
+    return any(holds(3, m[0]) and not any(a < m.end() and m.start() < b for _, a, b in spans) for m in _NUMBERS.finditer(text))
+
+
 def labelled_sample(docs: DataFrame, size: int = 400) -> list[tuple[str, list[Span]]]:
-    """A small labelled table: ``size`` passages that hold a digit or ``@``, marked by the patterns."""
+    """A small labelled table: the examples, and up to ``size`` passages that hold a digit or ``@``.
+
+    The patterns mark the passages, so those with numbers in doubt are left out.
+    """
     around = "substring(text, greatest(1, regexp_instr(text, '[0-9@]') - 200), 400)"
     passages = (docs.select(F.col("text").cast("string")).where("text rlike '[0-9@]'").select(F.expr(around).alias("part"))
                 .groupBy("part").agg(F.xxhash64("part").alias("h"))
                 .orderBy("h", "part").limit(size).collect())
-    return [(row["part"], pattern_spans(row["part"])[0]) for row in passages]
+    marked = [(row["part"], pattern_spans(row["part"])[0]) for row in passages]
+    return examples() + [(text, spans) for text, spans in marked if not in_doubt(text, spans)]
 
 
 def find(docs: DataFrame, field: Field) -> DataFrame:

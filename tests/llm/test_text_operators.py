@@ -158,6 +158,18 @@ def test_patterns_match_plain_ones_and_the_field_learns_them():
     assert [personal_data.LABELS[x] for x in labels[0]].count("phone") == 3
 
 
+def test_the_field_adds_forms_that_the_patterns_miss(spark):
+    # Made-up addresses and numbers.
+    table = docs(spark, [(i, f"call +1 (555) 010-{1000 + i} or write to a{i}@example.com by 20{i + 10}", None) for i in range(60)])
+    field = personal_data.train(personal_data.labelled_sample(table))
+    assert field.ordinary_is_certain()
+    texts = {"please call (555) 019-7777 soon": [("phone", "(555) 019-7777")], "dial 555.019.7777 now": [("phone", "555.019.7777")],
+             "paid with 4012.8888.8888.1881 today": [("card", "4012.8888.8888.1881")],
+             "paid with 4012.8888.8888.1882 today": [], "the years 1998 and 2004-05-06 were good": []}
+    found = personal_data.find_all(list(texts), field)
+    assert [[(personal_data.KINDS[k], t[a:b]) for k, a, b in spans] for t, (_, spans) in zip(texts, found)] == list(texts.values())
+
+
 def test_personal_data_of_odd_rows(odd, empty):
     field = personal_data.train(personal_data.labelled_sample(odd))
     assert personal_data.find(odd, field).count() == odd.count()
