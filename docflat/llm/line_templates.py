@@ -6,6 +6,11 @@ everywhere.  Lines on one path differ only in variable fields, such as a date, a
 version or a name.  A template that recurs in several documents stays in the
 first of them (smallest id) and is dropped from all others.
 
+Fields can also be in several places.  So lines of one length and two leading words are
+compared word by word: a word that few of them have in its place is open.  If at least two
+thirds of a line's words stay fixed, these are a template too (see ``open_templates``).
+With under ``WHOLE_BELOW`` words it must recur in ``SHORT_DOCUMENTS`` documents.
+
 Lines under ``SHORT`` words say little, so they must recur in ``SHORT_DOCUMENTS`` documents
 and agree in every word but those with digits.  Repeats within one document, lines without a word and
 rows without an id stay as they are.  Null texts stay null.
@@ -15,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -28,6 +34,8 @@ LEADING = 3
 FIELDS = 4
 WHOLE_BELOW = 8
 SHORT = 5
+# A word is fixed when one in so many lines has it: one template for each of these shares.
+SHARES = (1, 4, 16)
 SHORT_DOCUMENTS = 10
 
 _DIGITS = b"0123456789"
@@ -71,9 +79,59 @@ def leaves(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, text_hash long, line int, short boolean, template long"))
 
 
+def placed_words(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash, line, path, size, fresh, words)`` for each line of ``SHORT`` words or more.
+
+    ``words`` holds a number for each word without digits and its place; ``fresh`` is 0 for repeats within a text.
+    """
+    names = ["doc_id", "text_hash", "line", "path", "size", "fresh", "words"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 200):
+                rows = []
+                for doc_id, text_hash, text in zip(*(batch.slice(start, 200).column(k).to_pylist() for k in range(3))):
+                    seen = set()
+                    for i, line in enumerate(text.split(b"\n")):
+                        words = line.split()
+                        if len(words) < SHORT:
+                            continue
+                        plain = [len(w.translate(None, _DIGITS)) == len(w) for w in words]
+                        lead = b" ".join(w if p else b"*" for w, p in zip(words[:2], plain))
+                        path = int.from_bytes(blake2b(b"%d %b" % (len(words), lead), digest_size=8).digest(), "little", signed=True)
+                        placed = [at << 32 | crc32(w) for at, (w, p) in enumerate(zip(words, plain)) if p]
+                        key = (path, *placed)
+                        rows.append((doc_id, text_hash, i, path, len(words), int(key not in seen), placed))
+                        seen.add(key)
+                if rows:
+                    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names)
+
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"),
+                        F.col("text").cast("string").cast("binary").alias("text"))
+            .where("doc_id is not null and text is not null")
+            .mapInArrow(run, "doc_id long, text_hash long, line int, path long, size int, fresh int, words array<long>"))
+
+
+def open_templates(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_hash, line, short, template)``: templates whose open places follow from counts."""
+    lines = stage(placed_words(docs), "words")
+    paths = (lines.groupBy("path").agg(F.sum("fresh").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+             .where("low < high").select("path", "n"))
+    shared = stage(lines.join(paths, "path"), "shared")
+    fixed = (shared.where("fresh = 1").select("path", "n", F.explode("words").alias("word"))
+             .groupBy("path", "word").agg(F.count(F.lit(1)).alias("with_word"), F.first("n").alias("n"))
+             .where(f"with_word > 1 and with_word * {SHARES[-1]} >= n").groupBy("path")
+             .agg(*(F.collect_list(F.expr(f"case when with_word * {s} >= n then word end")).alias(f"fixed_{s}") for s in SHARES)))
+    kept = F.array_distinct(F.array(*(F.array_intersect("words", f"fixed_{s}") for s in SHARES)))
+    return (shared.join(fixed, "path").select("doc_id", "text_hash", "line", "path", "size", F.explode(kept).alias("kept"))
+            .where("3 * size(kept) >= 2 * size")
+            .select("doc_id", "text_hash", "line", (F.col("size") < WHOLE_BELOW).alias("short"), F.xxhash64("path", "kept").alias("template")))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, lines)``: numbers of the lines to drop, for documents that have any."""
-    found = stage(leaves(docs), "templates")
+    found = stage(leaves(docs), "templates").unionByName(stage(open_templates(docs), "templates"))
     recurring = (found.groupBy("template", "doc_id").agg(F.first("short").alias("short"))
                  .groupBy("template").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"), F.first("short").alias("short"))
                  .where(F.col("n") >= F.when(F.col("short"), SHORT_DOCUMENTS).otherwise(2)).select("template", "first"))

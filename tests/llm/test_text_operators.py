@@ -140,6 +140,14 @@ def test_lines_that_differ_in_a_field_are_dropped_after_the_first_document(spark
     assert line_templates.drop_repeated_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("line", ["This notice was sent to {} on behalf of the housing office in {} today", "Posted by {} on {} morning"])
+def test_lines_with_fields_in_several_places_are_dropped(spark, line):
+    rows = [(i, f"{line.format(2 * chr(97 + i), 3 * chr(97 + i % 7))}\nThis notice was {' '.join(k * chr(97 + i) for k in range(1, 13))}", None)
+            for i in range(12)]
+    got = {r.row.doc_id: r.n_dropped for r in line_templates.drop_repeated_lines(docs(spark, rows)).collect()}
+    assert got == {i: int(i > 0) for i in range(12)}
+
+
 def test_patterns_match_plain_ones_and_the_field_learns_them():
     # Made-up addresses and numbers.
     rng = random.Random(2)
