@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docflat.llm import (bpe, language_id, line_templates, near_duplicates, nearest, personal_data, rule_ledger,
-                         slot_sharding, source_mix)
+from docflat.llm import (bpe, decontamination, language_id, lexical_search, line_templates, near_duplicates, nearest,
+                         personal_data, rule_ledger, slot_sharding, source_mix)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -86,3 +86,16 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return bpe.round_trip(table(spark, tables_dir, "documents"), ranks)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that stand inside passages of benchmark items, and a digest of these items' ids."""
+    found = decontamination.contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "n_near")
+
+
+def benchmark_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
