@@ -8,7 +8,9 @@ system); writing one file per row runs on the executors through
 from __future__ import annotations
 
 import os
+import posixpath
 from collections.abc import Iterator
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -27,6 +29,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def resolved(path: str) -> tuple[str, str]:
+    """``(store, path)`` of a location: ``.``, ``..``, repeated slashes and the spellings of local paths make no difference."""
+    where = urlsplit(path)
+    if len(where.scheme) < 2 or where.scheme == "file":
+        return "file", os.path.realpath(where.path if where.scheme == "file" else path)
+    return f"{where.scheme}://{where.netloc}", posixpath.normpath("/" + where.path.lstrip("/"))
+
+
+def lies_inside(path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    (store, inner), (other, outer) = resolved(path), resolved(folder)
+    return store == other and f"{inner}/".startswith(f"{outer.rstrip('/')}/")
+
+
 def _filesystem(uri: str):
     from pyarrow import fs
 
