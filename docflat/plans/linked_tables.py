@@ -8,6 +8,7 @@ the last position.  Keys follow from the data alone, so a repeated run or a lost
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +23,7 @@ from docflat.sources.layout import CASE_DOCUMENT
 
 DOCUMENT = "document"
 KEY, PARENT_KEY = "_key", "_parent_key"
+AT_ONCE = 4
 
 
 def _holds_records(dtype: DataType) -> bool:
@@ -81,15 +83,20 @@ def write_linked_tables(docs: DataFrame, folder: str) -> DataFrame:
 
     Rows are counted while they are written.  A parent with children has exactly one at position 0, so counting these counts the parents.
     """
-    tables, rows = linked_tables(), []
+    tables = linked_tables()
     parsed = stage(docs.select("file_id", "doc_index", *CASE_DOCUMENT.names), "documents")
-    for table, records in zip(tables, split(parsed, tables).values()):
+
+    def write(table: LinkedTable, records: DataFrame) -> tuple:
         counts = Observation()
         records = records.observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(F.col("position") == 0).alias("parents"))
         columns = table.columns()
         records.select(KEY, PARENT_KEY, *(field("record", path).alias(name) for name, path in columns.items())).write.parquet(
             f"{folder.rstrip('/')}/{table.folder()}")
-        rows.append((table.name, table.parent, counts.get["rows"], counts.get["parents"] if table.parent else 0, len(columns)))
+        return table.name, table.parent, counts.get["rows"], counts.get["parents"] if table.parent else 0, len(columns)
+
+    # Small tables leave most of a cluster idle, so some are written side by side.
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        rows = list(pool.map(write, tables, split(parsed, tables).values()))
     return docs.sparkSession.createDataFrame(
         rows, "table_name string, parent_table string, row_count bigint, parent_count bigint, field_count int")
 

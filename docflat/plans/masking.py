@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import secrets
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,8 @@ def masked(docs: DataFrame, secret: str) -> DataFrame:
         raise ValueError("masking needs a secret")
 
     def with_tokens(record: Column, names: tuple[str, ...]) -> Column:
-        for name in names:
-            record = record.withField(name, token(name, record.getField(name)))
-        return record
+        # Tokens come from the record as read: built on each other, the expressions would double with every field.
+        return reduce(lambda changed, name: changed.withField(name, token(name, record.getField(name))), names, record)
 
     def individual(person: Column) -> Column:
         addresses = F.transform(person.getField("presentPreviousAddresses"), lambda a: with_tokens(a, PERSONAL_ADDRESS))
