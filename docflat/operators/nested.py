@@ -10,7 +10,7 @@ spaces stay reachable.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -247,3 +247,48 @@ def flatten(df: DataFrame, explode: Sequence[str] = (), outer: bool = False,
         return cur.select(*[locate(split_path(path)).alias(name) for name, path in columns.items()])
     names = unique_names(clean)
     return cur.select(*[column_for(p).alias(n) for p, n in zip(expanded, names)])
+
+
+def flatten_all(df: DataFrame, row_of: str = "row_of") -> DataFrame:
+    """Flatten records of any depth to one wide table, unnesting every array of records the schema has.
+
+    Each record without child records gives one row, with the fields of the records around it repeated.  Elements
+    of sibling arrays stand in rows of their own, so siblings neither multiply nor empty each other.  ``row_of`` names the array
+    that a row's innermost element comes from (null: the row itself has no children).  Arrays of other values become JSON text.
+    Column names are unique ignoring case (see :func:`unique_names`).
+
+    All arrays of one nesting level are unnested together, as one array whose elements fill one of
+    several slots.  So there are as many unnesting steps as levels, however many arrays, and no shuffle.
+    """
+    found: list[tuple[tuple[str, ...], Column, DataType]] = []
+
+    def below(record: StructType, column: Column | None, path: tuple[str, ...]) -> list:
+        """Note a record's own fields; return its arrays of records."""
+        arrays = []
+        for f in record.fields:
+            value, at, dtype = column[f.name] if column is not None else F.col(f"`{f.name}`"), (*path, f.name), f.dataType
+            if isinstance(dtype, StructType):
+                arrays += below(dtype, value, at)
+            elif isinstance(dtype, ArrayType) and isinstance(dtype.elementType, StructType):
+                arrays.append((at, value, dtype.elementType))
+            else:
+                found.append((at, value, dtype))
+        return arrays
+
+    arrays, level, names = below(df.schema, None, ()), 0, []
+    while arrays:
+        types = [dtype for _, _, dtype in arrays]
+
+        def into_slot(i: int) -> Callable[[Column], Column]:
+            of = F.lit(".".join(arrays[i][0])).alias("of")
+            return lambda e: F.struct(of, *((e if i == k else F.lit(None).cast(t)).alias(f"r{k}") for k, t in enumerate(types)))
+
+        together = F.concat(*(F.coalesce(F.transform(value, into_slot(i)), F.array()) for i, (_, value, _) in enumerate(arrays)))
+        name = f"_level{level}"
+        df = df.select("*", F.explode_outer(together).alias(name))
+        names.insert(0, F.col(name)["of"])
+        arrays = [inner for k, (path, _, dtype) in enumerate(arrays) for inner in below(dtype, F.col(name)[f"r{k}"], path)]
+        level += 1
+    columns = [(F.to_json(value) if isinstance(dtype, (ArrayType, MapType)) else value).alias(name)
+               for name, (_, value, dtype) in zip(unique_names([(row_of,), *(path for path, _, _ in found)])[1:], found)]
+    return df.select((F.coalesce(*names) if names else F.lit(None).cast("string")).alias(row_of), *columns)

@@ -1,32 +1,17 @@
 """A keyed table that keeps the latest row per key, merged batch by batch.
 
-Spark's built-in Parquet tables have no ``MERGE``; this emulates one with
-plain DataFrame writes that any Hadoop file system supports:
-
-* rows live in ``buckets`` hash buckets of the key; a merge reads and
-  rewrites only the buckets its batch touches, so a small micro-batch
-  against a large table costs the size of the touched buckets, not of the
-  table;
-* each merge writes a new version folder ``v=<n>`` holding the rewritten
-  buckets (``state/bucket=<b>``), the ``ledger`` of row ids merged in that
-  version (bucketed the same way), and last a ``done`` marker naming the
-  buckets it wrote; readers
-  only trust versions with a marker and take every bucket from the latest
-  version that wrote it, so a merge that dies half way is invisible and
-  simply redone;
-* a batch is first anti-joined with the ledger slices of the buckets it
-  touches, so re-running a merge over rows already merged changes nothing
-  (idempotent, safe to retry after a lost executor or driver) without
-  reading the whole history;
-* :meth:`LatestTable.compact` writes the whole current state and ledger
-  as one version, so later merges read ledger slices only from there on
-  (older version folders are then no longer read and may be removed by
-  whoever manages the table);
-* within the batch the latest row per key is picked with ``max_by``
-  (combined on the map side), then one full outer join with the touched
-  buckets of the previous state keeps whichever side is later in
-  ``order``; an older row never replaces a newer one, whatever order
-  batches arrive in.
+Spark's built-in Parquet tables have no ``MERGE``; this one appends instead, with plain
+DataFrame writes that any Hadoop file system supports:
+
+* a merge writes a new version folder ``v=<n>`` with the batch's latest row per key (``rows``), the ids of the rows it
+  merged (``ledger``) and last a ``done`` marker, so it writes as much as the batch asks for, however large the table is;
+* readers choose the latest row per key among all versions, so an older row never replaces a
+  newer one, whatever order batches arrive in;
+* rows whose ids are in the ledger are left out of a batch, so merging them again changes nothing.  Only ledger rows in the
+  batch's range of ids are read, which Parquet's statistics find quickly when ids grow with time;
+* a version without its marker does not count: a merge that dies half way is invisible and simply redone;
+* :meth:`LatestTable.compact` writes the current rows and the ledger as one version from which reading starts.  Older
+  folders are then no longer read and may be removed by whoever manages the table.
 """
 
 from __future__ import annotations
@@ -37,150 +22,76 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docflat.session import stage
+
 
 class LatestTable:
     """Keyed latest-row table under ``root``.
 
     ``key`` names the key columns, ``order`` a sortable column (a struct is
     fine) deciding which row is later, ``row_id`` the columns identifying a
-    merged input row, ``count_as`` an optional column counting the rows
-    merged per key, and ``buckets`` the number of hash buckets (fixed for
-    the life of the table).
+    merged input row, the one that grows with time first, and ``count_as`` an optional column counting the rows
+    merged per key.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], order: str,
-                 row_id: Sequence[str], count_as: str | None = None, buckets: int = 64):
+                 row_id: Sequence[str], count_as: str | None = None):
         self.spark, self.root = spark, root.rstrip("/")
         self.key, self.order, self.row_id, self.count_as = list(key), order, list(row_id), count_as
-        self.buckets = buckets
-
-    def _bucket(self):
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
 
-    def _markers(self) -> DataFrame | None:
+    def _live(self) -> tuple[int, list[int]]:
+        """The next version's number, and the versions to read: the latest compacted one and all after it."""
         try:
-            return self.spark.read.parquet(f"{self.root}/v=*/done")
-        except AnalysisException:
-            return None
+            done = self.spark.read.parquet(f"{self.root}/v=*/done").collect()
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" in str(e):
+                return 0, []
+            raise
+        base = max((row.version for row in done if row.compacted), default=0)
+        return max(row.version for row in done) + 1, sorted(row.version for row in done if row.version >= base)
+
+    def _read(self, part: str, versions: list[int]) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.root}/v={v}/{part}" for v in versions))
 
     def version(self) -> int | None:
         """Latest committed version, or None for an empty table."""
-        marks = self._markers()
-        if marks is None:
-            return None
-        return marks.agg(F.max("version")).first()[0]
-
-    def _bucket_paths(self, only: Sequence[int] | None = None) -> list[str]:
-        """State folders holding the current rows of each bucket (of ``only`` when given)."""
-        marks = self._markers()
-        if marks is None:
-            return []
-        latest = marks.select("version", F.explode("buckets").alias("bucket")).groupBy("bucket").agg(
-            F.max("version").alias("version"))
-        if only is not None:
-            latest = latest.where(F.col("bucket").isin(list(only)))
-        return [f"{self.root}/v={r.version}/state/bucket={r.bucket}" for r in latest.collect()]
-
-    def _read(self, paths: list[str]) -> DataFrame | None:
-        if not paths:
-            return None
-        return self.spark.read.parquet(*paths)
+        return self._live()[0] - 1 if self._live()[1] else None
+
+    def _latest(self, rows: DataFrame, count: F.Column) -> DataFrame:
+        """The latest of ``rows`` per key, with ``count`` added up under ``count_as``."""
+        carried = [c for c in rows.columns if c not in self.key and c != self.count_as]
+        counted = [count.alias(self.count_as)] if self.count_as else []
+        return (rows.groupBy(*self.key).agg(F.max_by(F.struct(*carried), self.order).alias("latest"), *counted)
+                .select(*self.key, "latest.*", *(c for c in [self.count_as] if c)))
 
     def state(self) -> DataFrame | None:
         """The current rows: one per key."""
-        return self._read(self._bucket_paths())
-
-    def _since_compaction(self, marks: DataFrame) -> DataFrame:
-        """Markers of the latest compacted version and every version after it."""
-        base = marks.where("compacted").agg(F.max("version")).first()[0]
-        return marks if base is None else marks.where(F.col("version") >= base)
-
-    def _ledger(self, touched: Sequence[int]) -> DataFrame | None:
-        """Row ids already merged into the given buckets, by committed versions only."""
-        marks = self._markers()
-        if marks is None or not touched:
-            return None
-        wrote = self._since_compaction(marks).select("version", F.explode("buckets").alias("bucket")).where(
-            F.col("bucket").isin(list(touched))).collect()
-        paths = [f"{self.root}/v={r.version}/ledger/bucket={r.bucket}" for r in wrote]
-        return self.spark.read.parquet(*paths).select(*self.row_id) if paths else None
+        _, versions = self._live()
+        return self._latest(self._read("rows", versions), F.sum(self.count_as or F.lit(0))) if versions else None
 
     def merge(self, batch: DataFrame) -> DataFrame:
         """Merge ``batch`` (rows with the key, order, row id and value columns); returns the new state."""
-        v = self.version()
-        nxt = 0 if v is None else v + 1
-        keyed = batch.withColumn("bucket", self._bucket()).persist()
-        try:
-            touched = sorted(r[0] for r in keyed.select("bucket").distinct().collect())
-            ledger = self._ledger(touched)
-            new = keyed if ledger is None else keyed.join(ledger, self.row_id, "left_anti")
-            new = new.persist()
-            try:
-                return self._merge(new, nxt)
-            finally:
-                new.unpersist()
-        finally:
-            keyed.unpersist()
-
-    def _merge(self, keyed_new: DataFrame, nxt: int) -> DataFrame:
-        new = keyed_new.drop("bucket")
-        values = [c for c in new.columns if c not in self.key and c not in self.row_id and c != self.order]
-        carried = [*values, *self.row_id, self.order]
-        aggs = [F.max_by(F.struct(*[F.col(c) for c in carried]), F.col(self.order)).alias("latest")]
-        if self.count_as:
-            aggs.append(F.count(F.lit(1)).alias("_n"))
-        best = new.groupBy(*self.key).agg(*aggs).select(
-            *self.key, *[F.col("latest").getField(c).alias(c) for c in carried],
-            *([F.col("_n")] if self.count_as else []))
-        touched = sorted(r[0] for r in best.select(self._bucket().alias("b")).distinct().collect())
-        prev = self._read(self._bucket_paths(touched))
-        if prev is not None:
-            prev = prev.drop("bucket")
-        if prev is None:
-            merged = best.withColumnRenamed("_n", self.count_as) if self.count_as else best
-        else:
-            a, b = prev.alias("a"), best.alias("b")
-            j = a.join(b, self.key, "full_outer")
-            take_b = F.col("a." + self.order).isNull() | (
-                F.col("b." + self.order).isNotNull() & (F.col("b." + self.order) > F.col("a." + self.order)))
-            cols = [F.when(take_b, F.col("b." + c)).otherwise(F.col("a." + c)).alias(c) for c in carried]
-            if self.count_as:
-                cols.append((F.coalesce(F.col("a." + self.count_as), F.lit(0))
-                             + F.coalesce(F.col("b._n"), F.lit(0))).alias(self.count_as))
-            merged = j.select(*self.key, *cols)
-        base = f"{self.root}/v={nxt}"
-        (merged.withColumn("bucket", self._bucket()).repartition("bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/state"))
-        (keyed_new.select(*self.row_id, "bucket").distinct()
-         .write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/ledger"))
-        self._commit(nxt, touched, compacted=False)
+        version, versions = self._live()
+        new = stage(batch, "merge")
+        if versions:
+            first = self.row_id[0]
+            low, high = new.agg(F.min(first), F.max(first)).first()
+            if low is None:
+                return self.state()
+            merged = self._read("ledger", versions).where(F.col(first).between(F.lit(low), F.lit(high)))
+            new = new.join(merged, self.row_id, "left_anti")
+        self._commit(version, self._latest(new, F.count(F.lit(1))), new.select(*self.row_id).distinct(), compacted=False)
         return self.state()
 
-    def _commit(self, version: int, buckets: Sequence[int], compacted: bool) -> None:
-        self.spark.createDataFrame([(version, list(buckets), compacted)],
-                                   "version int, buckets array<int>, compacted boolean").write.mode(
-            "overwrite").parquet(f"{self.root}/v={version}/done")
+    def _commit(self, version: int, rows: DataFrame, ledger: DataFrame, compacted: bool) -> None:
+        folder = f"{self.root}/v={version}"
+        rows.write.mode("overwrite").parquet(f"{folder}/rows")
+        ledger.write.mode("overwrite").parquet(f"{folder}/ledger")
+        self.spark.createDataFrame([(version, compacted)], "version int, compacted boolean").write.mode("overwrite").parquet(f"{folder}/done")
 
     def compact(self) -> None:
-        """Write the current state and all ledger slices as one new version."""
-        marks = self._markers()
-        if marks is None:
-            return
-        nxt = self.version() + 1
-        live = self._since_compaction(marks).select("version", F.explode("buckets").alias("bucket")).collect()
-        ledger_paths = [f"{self.root}/v={r.version}/ledger/bucket={r.bucket}" for r in live]
-        state = self.state()
-        base = f"{self.root}/v={nxt}"
-        buckets = []
-        if state is not None:
-            state = state.drop("bucket").withColumn("bucket", self._bucket())
-            (state.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{base}/state"))
-            buckets = sorted(r[0] for r in state.select("bucket").distinct().collect())
-        if ledger_paths:
-            ledger = self.spark.read.parquet(*ledger_paths).select(
-                *self.row_id,
-                F.regexp_extract(F.col("_metadata.file_path"), r"/bucket=(\d+)/", 1).cast("int").alias("bucket"))
-            ledger = ledger.distinct()
-            ledger.write.mode("overwrite").partitionBy("bucket").parquet(f"{base}/ledger")
-        self._commit(nxt, buckets, compacted=True)
+        """Write the current rows and the ledger, sorted by id, as one new version."""
+        version, versions = self._live()
+        if versions:
+            ledger = self._read("ledger", versions)
+            self._commit(version, self.state(), ledger.repartitionByRange(*self.row_id).sortWithinPartitions(*self.row_id), compacted=True)

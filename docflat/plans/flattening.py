@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docflat.functions.columns import count_elements
-from docflat.operators.nested import flatten, flatten_struct as widen, project, unnest, unnest_chain
+from docflat.operators.nested import flatten_all, flatten_struct as widen, project, unnest, unnest_chain
 from docflat.plans.corpus import case_documents
 from docflat.sources.landing import DOCUMENTS_REFERENCE_SQL
 
@@ -115,15 +115,11 @@ def unnest_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_auto(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document flattened to one wide table with names derived from the schema.
+    """Every document flattened to one wide table; columns and the arrays to unnest follow from the schema alone.
 
-    Review events and their details are unnested (outer, so every document
-    keeps at least one row); all records widen at any depth; the other
-    arrays stay as JSON text so the table exports to CSV as it is.
+    Elements of sibling arrays get rows of their own; ``row_of`` names the array a row comes from.
     """
-    docs = _docs(spark, tables_dir, None)
-    return flatten(docs, explode=["data.reviewCase.reviewEvents", "data.reviewCase.reviewEvents.details"],
-                   outer=True, other_arrays="json")
+    return flatten_all(_docs(spark, tables_dir, None))
 
 
 # Reference SQL (DuckDB, over ``case_files``) for project_nested: nested fields selected by path.

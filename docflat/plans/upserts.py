@@ -56,7 +56,9 @@ def batches_by_landing_month(files: DataFrame):
     months = [r[0] for r in files.select(F.trunc(F.to_date("landed_at"), "MM").alias("m")).distinct()
               .orderBy("m").collect()]
     for m in months:
-        yield files.where(F.trunc(F.to_date("landed_at"), "MM") == F.lit(m))
+        # Plain bounds on the column reach the scan, so each month reads only its own files.
+        start = F.lit(str(m)).cast("timestamp_ntz")
+        yield files.where((F.col("landed_at") >= start) & (F.col("landed_at") < start + F.expr("INTERVAL 1 MONTH")))
 
 
 def merge_in_landing_order(table: LatestTable, files: DataFrame, rows) -> DataFrame:

@@ -1,9 +1,9 @@
 """Continuous processing of the review-event feed.
 
 The source is a folder receiving feed rows as Parquet files (``msg_offset,
-feed_partition, arrived_at, msg_key, payload``).  Redelivered messages are
-identical rows, so ``dropDuplicatesWithinWatermark`` on ``msg_offset``
-removes them while keeping only a bounded window of offsets in state.
+feed_partition, arrived_at, msg_key, payload``).  Messages are delivered at least once; a redelivered one is
+an identical row.  Ingestion remembers which offsets it has seen as ranges, so its state grows with the gaps between
+offsets and not with the messages, and a message counts however late it first arrives.
 
 Outputs are written per micro-batch into a folder named after the batch id
 (overwrite), so replays after a restart never double rows.
@@ -11,9 +11,14 @@ Outputs are written per micro-batch into a folder named after the batch id
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from docflat.plans.feed import message_columns, parsed
@@ -31,12 +36,38 @@ def feed_rows(spark: SparkSession, source: str, files_per_batch: int = 1) -> Dat
             .option("latestFirst", "false").parquet(source))
 
 
+# Offsets whose ranges are kept together; each such block is a key of the stream's state.
+BLOCK = 1 << 16
+
+
+def with_ranges(firsts: np.ndarray, lasts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted disjoint ranges of offsets with further offsets added; ranges that touch become one."""
+    firsts, lasts = np.append(firsts, offsets), np.append(lasts, offsets)
+    order = np.argsort(firsts)
+    firsts, reach = firsts[order], np.maximum.accumulate(lasts[order])
+    opens = np.append(True, firsts[1:] > reach[:-1] + 1)
+    return firsts[opens], reach[np.append(opens[1:], True)]
+
+
+def _unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    firsts, lasts = (np.array(side, np.int64) for side in (state.get if state.exists else ((), ())))
+    for frame in frames:
+        frame = frame.drop_duplicates("msg_offset")
+        offsets = frame["msg_offset"].to_numpy(np.int64)
+        new = np.ones(len(offsets), bool)
+        if len(firsts):
+            at = np.searchsorted(firsts, offsets, "right") - 1
+            new = (at < 0) | (offsets > lasts[at])
+        firsts, lasts = with_ranges(firsts, lasts, offsets[new])
+        yield frame.loc[new, FEED_ROW.names]
+    state.update((firsts.tolist(), lasts.tolist()))
+
+
 def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Distinct messages of the feed folder as a stream."""
+    """Distinct messages of the feed folder as a stream, each when it first arrives."""
     rows = feed_rows(spark, source, files_per_batch)
-    # No watermark: it would also drop messages that arrive late for the first time.  The state holds
-    # one offset per message.
-    return rows.dropDuplicates(["msg_offset"])
+    return rows.withColumn("block", F.floor(F.col("msg_offset") / BLOCK)).groupBy("block").applyInPandasWithState(
+        _unseen, FEED_ROW, "firsts array<long>, lasts array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
 def _trigger(writer, available_now: bool):
@@ -84,18 +115,26 @@ def hourly_counts(rows: DataFrame, lateness: str = "24 hours") -> DataFrame:
 
 def start_window_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Hourly event counts, written as updates per micro-batch (a window's row is final once it closes)."""
+    """Hourly event counts, each written to ``out/closed`` once, when its window closes."""
     counts = hourly_counts(feed_rows(spark, source, files_per_batch))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
-def window_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest count of every window and event type written so far."""
-    updates = spark.read.parquet(f"{out}/updates")
-    return updates.groupBy("window_start", "event_type").agg(
-        F.max_by("n_events", "batch").alias("n_events")).where("n_events > 0")
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Counts of the windows still open, from the saved state of a stopped stream."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where("operatorName = 'stateStoreSave'").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", counting).load(checkpoint)
+    key, value = (state.schema[side].dataType.names for side in ("key", "value"))
+    return state.select(F.col("key")[key[0]]["start"].cast("timestamp_ntz").alias("window_start"),
+                        F.col("key")[key[1]].alias("event_type"), F.col("value")[value[0]].alias("n_events"))
+
+
+def window_counts(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
+    """All windows of a stopped stream: the closed ones as written, the open ones as they stand."""
+    return spark.read.parquet(f"{out}/closed").drop("batch").unionByName(open_windows(spark, checkpoint))

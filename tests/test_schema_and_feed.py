@@ -176,11 +176,32 @@ def test_flatten_auto_names_and_rows(spark, tables_small):
 
     flat = flattening.flatten_auto(spark, tables_small)
     assert len({c.lower() for c in flat.columns}) == len(flat.columns)
-    want = 0
-    for _, _, _, d in documents(tables_small):
-        events = arr(get(d, "data", "reviewCase", "reviewEvents"))
-        want += max(1, sum(max(1, len(arr(e.get("details") if isinstance(e, dict) else None))) for e in events))
-    assert flat.count() == want
+
+    def innermost(value, path=()):
+        """The arrays that records without child records come from."""
+        found = []
+        for name, inner in (value or {}).items():
+            if isinstance(inner, dict):
+                found += innermost(inner, (*path, name))
+            elif isinstance(inner, list) and any(isinstance(x, dict) for x in inner):
+                for x in inner:
+                    found += innermost(x, (*path, name)) or [".".join((*path, name))]
+        return found
+
+    want = Counter((f, i, of) for f, i, _, d in documents(tables_small) for of in innermost(d) or [None])
+    assert Counter(map(tuple, flat.select("file_id", "doc_index", "row_of").collect())) == want
+
+
+def test_flatten_all_keeps_every_value_once_per_element(spark):
+    from docflat.operators.nested import flatten_all
+
+    df = spark.createDataFrame([(1, ([(1, ["x"], [(7,), (8,)]), (2, None, [])], [(3,), None]), "t"), (2, None, "u")],
+                               "k int, r struct<a array<struct<id int, p array<string>, c array<struct<id int>>>>, b array<struct<id int>>>, row_of string")
+    got = flatten_all(df)
+    assert got.columns == ["row_of", "k", "row_of_1", "a_id", "p", "b_id", "c_id"]
+    assert Counter(map(tuple, got.collect())) == Counter([
+        ("r.a.c", 1, "t", 1, '["x"]', None, 7), ("r.a.c", 1, "t", 1, '["x"]', None, 8), ("r.a", 1, "t", 2, None, None, None),
+        ("r.b", 1, "t", None, None, 3, None), ("r.b", 1, "t", None, None, None, None), (None, 2, "u", None, None, None, None)])
 
 
 def test_json_compact_lines(spark, tables_small):

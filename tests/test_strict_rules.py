@@ -2,13 +2,15 @@
 
 import datetime
 
+import numpy as np
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from docflat.functions import sqltext
 from docflat.functions.columns import count_elements, parse_date, parse_time
 from docflat.operators.ordering import ordered_within
-from docflat.streaming.feed import feed_stream
+from docflat.streaming.feed import feed_stream, with_ranges
 
 
 def test_order_keeps_every_row_when_few_columns_are_used(spark):
@@ -44,3 +46,15 @@ def test_feed_keeps_messages_that_come_weeks_late(spark, tmp_path):
     (feed_stream(spark, source).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "c"))
      .trigger(availableNow=True).start(out).awaitTermination())
     assert sorted(r[0] for r in spark.read.parquet(out).select("msg_offset").collect()) == [1, 2, 10]
+
+
+def test_seen_offsets_are_kept_as_ranges():
+    rng, seen = np.random.default_rng(1), set()
+    firsts = lasts = np.zeros(0, np.int64)
+    for _ in range(60):
+        batch = np.unique(rng.integers(0, 300, 12))
+        batch = batch[~np.isin(batch, list(seen))]
+        seen |= set(batch.tolist())
+        firsts, lasts = with_ranges(firsts, lasts, batch)
+        assert sorted(seen) == [i for a, b in zip(firsts, lasts) for i in range(a, b + 1)]
+        assert (firsts[1:] > lasts[:-1] + 1).all()
