@@ -17,17 +17,22 @@ from docflat.session import work_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Set ``lang`` to the language found in the text; documents without one go."""
-    found = language_id.identify(docs, language_id.fit(docs)).where(F.col("lang_pred") != language_id.UNKNOWN)
-    return found.select("row.*", "lang_pred").select(
-        *(F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns))
+    """Set ``lang`` to the language found in the text; documents without one go.
+
+    Without any labelled document there is nothing to learn from, and all stay as they are.
+    """
+    net = language_id.fit(docs)
+    if not net.languages:
+        return docs
+    found = language_id.identify(docs, net).where(F.col("lang_pred") != language_id.UNKNOWN)
+    return found.select(*((F.col("lang_pred") if c == "lang" else F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop lines whose template an earlier document has; documents of which nothing is left go."""
     found = line_templates.drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return found.select(*(changed.get(c, F.col(f"row.{c}")).alias(c) for c in docs.columns))
+    return found.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -198,26 +198,32 @@ class Transducer:
         return out
 
 
-class Encoder(dict):
-    """Maps a chunk of text to its ids as little-endian 32-bit integers; remembers recent chunks."""
+class Remembered(dict):
+    """Maps a text to its ids as packed little-endian 32-bit integers; remembers recent short ones."""
 
-    def __init__(self, ranks: dict[bytes, int], max_chunks: int = 300_000):
+    def __init__(self, encode: Callable[[str], bytes], at_most: int = 300_000):
         super().__init__()
-        self.transducer, self.max_chunks = Transducer(ranks), max_chunks
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = array("I")
-        for piece in SPLIT.findall(chunk):
-            ids.extend(self.transducer.encode(piece.encode("utf-8", "replace")))
-        packed = ids.tobytes()
-        if len(chunk) <= 64:
-            if len(self) >= self.max_chunks:
+        self.encode_new, self.at_most = encode, at_most
+
+    def __missing__(self, text: str) -> bytes:
+        packed = self.encode_new(text)
+        if len(text) <= 64:
+            if len(self) >= self.at_most:
                 self.clear()
-            self[chunk] = packed
+            self[text] = packed
         return packed
 
+
+class Encoder:
+    """Encodes texts; the same word often stands in different chunks, so its piece is remembered apart from them."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.transducer = Transducer(ranks)
+        self.pieces = Remembered(lambda piece: array("I", self.transducer.encode(piece.encode("utf-8", "replace"))).tobytes())
+        self.chunks = Remembered(lambda chunk: b"".join(map(self.pieces.__getitem__, SPLIT.findall(chunk))))
+
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.__getitem__, CHUNKS.findall(text or "")))
+        return b"".join(map(self.chunks.__getitem__, CHUNKS.findall(text or "")))
 
 
 def decode_stream(ids: Iterable[bytes], vocabulary: list[bytes]) -> Iterator[str]:

@@ -101,11 +101,10 @@ def digests(formatted_windows: DataFrame) -> DataFrame:
     """
     read = formatted_windows.withColumn("text", formatted()).select(
         "conv_id", "window", F.length("text").alias("chars"), read_turns(F.col("text"), F.col("n_context")).alias("turns"),
-        F.expr("array_join(transform(filter(segments, s -> s.loss), s -> s.text), '\\u0000')").alias("loss"))
+        # Texts are unescaped one by one, so a control string never forms across two of them.
+        F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: unescaped(s["text"])), "").alias("loss"))
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    # Texts are unescaped one by one, so a control string never forms across two of them.
-    loss = F.array_join(F.transform(F.split("loss", "\\x00", -1), unescaped), "")
-    one = F.struct("window", lines.alias("lines"), loss.alias("loss"), F.size("turns").cast("long").alias("n"),
+    one = F.struct("window", lines.alias("lines"), "loss", F.size("turns").cast("long").alias("n"),
                    F.col("chars").cast("long").alias("chars"))
     joined = read.groupBy("conv_id").agg(F.sort_array(F.collect_list(one)).alias("w"))
     total = "aggregate(w, 0L, (a, x) -> a + x.{})"

@@ -22,6 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 WINDOW = 256
@@ -157,5 +158,4 @@ def identify(docs: DataFrame, net: Network) -> DataFrame:
                      pa.array([x for _, x in found], pa.float64())], ["row", "lang_pred", "score"])
 
     packed = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
-    kind = packed.schema["row"].dataType.simpleString()
-    return packed.mapInArrow(run, f"row {kind}, lang_pred string, score double")
+    return packed.mapInArrow(run, StructType([packed.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())]))

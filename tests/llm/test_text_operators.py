@@ -1,6 +1,7 @@
 """Each operator against a plain version on small made-up rows, odd rows and empty tables included."""
 
 import collections
+import hashlib
 import os
 import random
 import re
@@ -269,3 +270,22 @@ def test_mix_comes_near_its_targets(spark, odd, empty):
     assert source_mix.plan(odd).count() == odd.count()
     assert source_mix.mix(odd).columns == odd.columns
     assert source_mix.mix(empty).count() == 0
+
+
+def test_the_pipeline_keeps_documents_that_nothing_can_label(spark, odd):
+    assert corpus_pipeline.identify_language(spark, odd, "").count() == odd.count()
+
+
+def test_the_pipeline_takes_columns_with_clashing_or_dotted_names(spark):
+    rows = [(i, ("the cat sat on the mat " if i % 2 else "le chat est sur la table ") * 5, "en" if i % 2 else "fr", i, i) for i in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred int, `a.b` int")
+    for step in (corpus_pipeline.identify_language, corpus_pipeline.drop_repeated_lines):
+        got = step(spark, table, "")
+        assert got.columns == table.columns and got.count() > 0
+
+
+def test_learned_text_keeps_the_null_character(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b\0c"), (1, 2, "user", "d"), (1, 3, "assistant", "e")],
+                                  "conv_id long, turn long, role string, text string")
+    got = chat_windows.digests(chat_windows.windows(turns)).first()
+    assert got.loss_chars == 4 and got.loss_sha256 == hashlib.sha256(b"b\0ce").hexdigest()
