@@ -201,7 +201,7 @@ class Transducer:
 class Remembered(dict):
     """Maps a text to its ids as packed little-endian 32-bit integers; remembers recent short ones."""
 
-    def __init__(self, encode: Callable[[str], bytes], at_most: int = 300_000):
+    def __init__(self, encode: Callable[[str], bytes], at_most: int = 1_000_000):
         super().__init__()
         self.encode_new, self.at_most = encode, at_most
 
