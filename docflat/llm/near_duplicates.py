@@ -11,8 +11,8 @@ their union, and a group is what links reach.
    pairs centre-member become candidates.  They are compared on the full sets.
 4. Two members can be linked to each other without being linked to their centre.  Then they share
    many of their edits, that is, shingles that only one of centre and member has.  So members that share one
-   of their telling edits (see ``edits``) form the next round's buckets.  Rounds end when one finds no
-   further link.
+   of their telling edits (see ``edits``) meet in new buckets, each again with one centre.  Rounds end when
+   one finds no further link.
 5. A round tries one centre per bucket, so a link to a single member of a large group can remain.
    The first round has compared every member of a bucket with its centre, so linked members share
    a telling edit there.  Those that still are in different groups are compared pair by pair.
@@ -39,6 +39,7 @@ from docflat.llm.staging import stage
 WORDS = 5
 BINS = 128
 BAND = 5
+WITNESSES = 3
 
 # For each bin, the order in which it looks for a donor.
 _DONORS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1)
@@ -107,7 +108,13 @@ def sketches(docs: DataFrame) -> DataFrame:
         run, "doc_id long, text_hash long, n_shingles long, set_key binary, buckets array<long>")
 
 
-def edits(centre: np.ndarray, member: np.ndarray, similar: int) -> tuple[bool, np.ndarray, int]:
+def usual_edits(centre: np.ndarray, witnesses: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted edits between a set and some others, and how many of these have each."""
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.setxor1d(centre, w, True) for w in witnesses)]), return_counts=True)
+
+
+def edits(centre: np.ndarray, member: np.ndarray, similar: int,
+          usual: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[bool, np.ndarray, int]:
     """Whether two sets are similar, and the edits by which partners of the member can be found.
 
     Let the member lack ``lost`` of the centre's ``n`` shingles and have ``added`` others; it is near when
@@ -116,8 +123,8 @@ def edits(centre: np.ndarray, member: np.ndarray, similar: int) -> tuple[bool, n
     is not near, and ``100 shared >= 100 lost + s added - (100 - s) n`` of a member that is not near itself.
 
     Of two lists in one common order that share t entries, all but the last t - 1 of each suffice to
-    find a common one.  Added shingles come first, as most of them are a member's own.  The
-    returned edits find partners of the other sort (near or not), and the first of them, up to the
+    find a common one.  The order only decides how many members meet in vain, so the edits that few of the
+    centre's witnesses have come first (see ``usual_edits``), and added shingles before lost ones.  The returned edits find partners of the other sort (near or not), and the first of them, up to the
     returned count, those that are not near either.
     """
     lost, added = np.setdiff1d(centre, member, True), np.setdiff1d(member, centre, True)
@@ -125,6 +132,10 @@ def edits(centre: np.ndarray, member: np.ndarray, similar: int) -> tuple[bool, n
     beyond = weight - (100 - similar) * len(centre)
     shared = weight // (100 + similar) + 1
     telling = np.concatenate([added, lost])
+    if usual is not None and len(usual[0]):
+        known, counts = usual
+        place = known.searchsorted(telling).clip(max=len(known) - 1)
+        telling = telling[np.argsort(np.where(known[place] == telling, counts[place], 0), kind="stable")]
     if beyond <= 0:
         return True, telling[:size - shared + 1], 0
     own = -(-beyond // 100)
@@ -132,32 +143,59 @@ def edits(centre: np.ndarray, member: np.ndarray, similar: int) -> tuple[bool, n
 
 
 def compared(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
-    """``(centre, id, near, edits, n_first)`` for each of ``pairs``, from the full sets; ``texts`` has ``(id, text)``."""
+    """``(centre, id, near, edits, n_first)`` for each of ``pairs``, from the full sets; ``texts`` has ``(id, text)``.
+
+    ``pairs`` may bring ``others``, the texts of witnesses of the centre, which set the order of the edits.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, left = None, np.zeros(0)
+        last, left, usual = None, np.zeros(0), None
         for batch in batches:
             found = []
-            for centre, one, two in zip(*(batch.column(k) for k in (0, 2, 3))):
+            for centre, one, two, others in zip(*(batch.column(k) for k in (0, 2, 3, 4))):
                 if centre != last:
                     last, left = centre, shingles(one.as_py())
-                found.append(edits(left, shingles(two.as_py()), similar))
+                    usual = usual_edits(left, [shingles(text) for text in others.as_py() or []])
+                found.append(edits(left, shingles(two.as_py()), similar, usual))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([near for near, _, _ in found], pa.bool_()),
                  pa.array([e.view(np.int64) for _, e, _ in found], pa.list_(pa.int64())),
                  pa.array([first for _, _, first in found], pa.int32())], ["centre", "id", "near", "edits", "n_first"])
 
     centres = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))
-    return (pairs.join(texts, "id").join(centres, "centre").select("centre", "id", "centre_text", "text")
+    if "others" not in pairs.columns:
+        pairs = pairs.withColumn("others", F.lit(None).cast("array<binary>"))
+    return (pairs.join(texts, "id").join(centres, "centre").select("centre", "id", "centre_text", "text", "others")
             .mapInArrow(run, "centre long, id long, near boolean, edits array<long>, n_first int"))
 
 
+def with_witnesses(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with ``others``: the texts of up to ``WITNESSES`` members of each centre that has more than two."""
+    part = F.pmod(F.xxhash64("id"), F.lit(WITNESSES))
+    least = [F.min(F.when(part == k, F.col("id"))) for k in range(WITNESSES)]
+    chosen = (pairs.groupBy("centre").agg(F.count(F.lit(1)).alias("n"), F.array(*least).alias("ids"))
+              .where("n > 2").select("centre", F.explode("ids").alias("id")))
+    return pairs.join(chosen.join(texts, "id").groupBy("centre").agg(F.collect_list("text").alias("others")), "centre", "left")
+
+
+def grouped(members: DataFrame, group: DataFrame) -> DataFrame:
+    """``members`` with the ``group`` of their ``id``; an id that no link reaches is its own."""
+    return members.join(group, "id", "left").withColumn("group", F.coalesce("group", "id"))
+
+
 def by_edit(families: DataFrame, group: DataFrame) -> DataFrame:
-    """``(bucket, id, near, mixed, group)``: members of one centre that share a telling edit meet in a bucket."""
-    return (families.select("centre", "id", "near", F.explode("edits").alias("edit"), F.lit(True).alias("mixed"))
-            .unionByName(families.select("centre", "id", "near", F.explode(F.expr("slice(edits, 1, n_first)")).alias("edit"),
-                                         F.lit(False).alias("mixed")))
-            .select(F.xxhash64("centre", "edit", "mixed").alias("bucket"), "id", "near", "mixed")
-            .join(group, "id", "left").withColumn("group", F.coalesce("group", "id")))
+    """``(bucket, id, near, mixed)``: members of one centre that share a telling edit meet in a bucket.
+
+    Only buckets that can still join two groups are returned, which are few.
+    """
+    unsettled = (grouped(families.select("centre", "id", "near"), group).groupBy("centre")
+                 .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("near").alias("all_near"))
+                 .where("low != high and not all_near").select("centre"))
+    families = families.join(unsettled, "centre", "left_semi")
+    members = (families.select("centre", "id", "near", F.explode("edits").alias("edit"), F.lit(True).alias("mixed"))
+               .unionByName(families.select("centre", "id", "near", F.explode(F.expr("slice(edits, 1, n_first)")).alias("edit"),
+                                            F.lit(False).alias("mixed")))
+               .select(F.xxhash64("centre", "edit", "mixed").alias("bucket"), "id", "near", "mixed"))
+    return members.join(open_buckets(grouped(members, group)).select("bucket"), "bucket", "left_semi")
 
 
 def open_buckets(members: DataFrame) -> DataFrame:
@@ -199,20 +237,30 @@ def links(classes: DataFrame, docs: DataFrame, similar: int) -> DataFrame:
                   .join(wanted, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).drop("text_hash"), "texts")
     if pairs.isEmpty():
         return pairs.select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    first = known = found = stage(compared(pairs, texts, similar), "compared")
-    group = classes.select("id", F.col("id").alias("group"))
-    while not found.where("near").isEmpty():
-        group = groups(known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b")))
-        families = known.join(found.select("centre").distinct(), "centre", "left_semi")
-        pairs = stage(stars(by_edit(families, group)).join(known, ["centre", "id"], "left_anti"), "pairs")
-        if pairs.isEmpty():
-            break
-        found = stage(compared(pairs, texts, similar), "compared")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        return stage(compared(pairs, texts, similar).select("centre", "id", "near"), "compared")
+
+    def groups_of(known: DataFrame) -> DataFrame:
+        return groups(known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b")))
+
+    def untried(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        tried = known.select("centre", "id").union(known.select("id", "centre"))
+        return stage(pairs.join(tried, ["centre", "id"], "left_anti"), "pairs")
+
+    first = stage(compared(with_witnesses(pairs, texts), texts, similar), "compared")
+    known = first.select("centre", "id", "near")
+    group = groups_of(known)
+    meeting = stage(by_edit(first, group), "meeting")
+    while not (pairs := untried(stars(grouped(meeting, group)), known)).isEmpty():
+        found = near(pairs)
         known = known.unionByName(found)
-    tried = known.select("centre", "id").union(known.select("id", "centre"))
-    rest = stage(across(by_edit(first, group)).join(tried, ["centre", "id"], "left_anti"), "pairs")
+        if found.where("near").isEmpty():
+            break
+        group = groups_of(known)
+    rest = untried(across(grouped(meeting, group)), known)
     if not rest.isEmpty():
-        known = known.unionByName(stage(compared(rest, texts, similar), "compared"))
+        known = known.unionByName(near(rest))
     return known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b"))
 
 
