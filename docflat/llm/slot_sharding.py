@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docflat.llm.staging import stage
+from docflat.operators.files import path_exists
 from docflat.session import work_path
 
 SLOTS = 4096
@@ -60,16 +61,21 @@ def first_map(sizes: DataFrame, n_shards: int) -> DataFrame:
     return deal(sizes, empty).select(F.lit(1).alias("version"), "virtual_slot", "shard")
 
 
+def newest(slot_map: DataFrame) -> DataFrame:
+    """The rows of the map's last version."""
+    return slot_map.join(slot_map.agg(F.max("version").alias("version")), "version")
+
+
 def rebalance(slot_map: DataFrame, sizes: DataFrame, n_shards: int) -> DataFrame:
     """The map's next version for ``n_shards`` shards, given today's slot sizes.
 
     A shard keeps its slots, smallest first, up to the new average; the rest are dealt out.
-    Slots that the map does not know yet are dealt out too.
+    Slots that the map does not know yet are dealt out too; those without records today stay in the map.
     """
-    latest = slot_map.join(slot_map.agg(F.max("version").alias("version")), "version")
+    latest = newest(slot_map)
     average = F.sum("bytes").over(Window.partitionBy()) / n_shards
     held = Window.partitionBy("shard").orderBy("bytes", "virtual_slot")
-    rated = (sizes.join(latest, "virtual_slot", "left").withColumn("average", average)
+    rated = (sizes.join(latest, "virtual_slot", "full").withColumn("bytes", F.coalesce("bytes", F.lit(0).cast("long"))).withColumn("average", average)
              .withColumn("keep", F.col("shard").isNotNull() & (F.col("shard") < n_shards)
                          & (F.sum("bytes").over(held) <= F.col("average"))))
     rated = stage(rated.select("virtual_slot", "bytes", "shard", "keep"), "slot-ratings")
@@ -90,14 +96,19 @@ def save_map(slot_map: DataFrame, folder: str) -> DataFrame:
 
 
 def shard(docs: DataFrame, n_shards: int = 8, n_slots: int = SLOTS, folder: str | None = None) -> DataFrame:
-    """``(doc_id, size, text_crc32, virtual_slot, shard, slot)`` under a new map written to ``folder``.
+    """``(doc_id, size, text_crc32, virtual_slot, shard, slot)`` under a map kept in ``folder``.
+
+    A folder that holds a map already gets its next version, which moves only what balance needs.
 
     ``slot`` numbers a shard's records without gaps from 0: slots follow one another within
     the shard, and only a slot's own records are numbered together.
     """
     rows = stage(records(docs, n_slots), "records")
     sizes = stage(slot_sizes(rows).coalesce(1), "slot-sizes")
-    slot_map = save_map(first_map(sizes, n_shards), folder or work_path(docs.sparkSession, "slot-map"))
+    spark = docs.sparkSession
+    folder = folder or work_path(spark, "slot-map")
+    known = path_exists(spark, folder)
+    slot_map = newest(save_map(rebalance(spark.read.parquet(folder), sizes, n_shards) if known else first_map(sizes, n_shards), folder))
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     placed = sizes.join(slot_map, "virtual_slot").select(
         "virtual_slot", "shard", F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("first"))

@@ -223,6 +223,14 @@ def test_shards_are_even_and_only_needed_slots_move(odd, empty):
     assert slot_sharding.shard(empty).count() == 0
 
 
+def test_a_kept_slot_map_is_used_again_and_forgets_no_slot(spark, odd, tmp_path):
+    folder = str(tmp_path / "map")
+    assert slot_sharding.shard(odd, n_shards=4, folder=folder).count() == odd.count()
+    assert slot_sharding.shard(odd.where("doc_id < 20"), n_shards=4, folder=folder).count() == odd.where("doc_id < 20").count()
+    slots = {v: {r.virtual_slot for r in spark.read.parquet(folder).where(f"version = {v}").collect()} for v in (1, 2)}
+    assert slots[1] and slots[1] == slots[2]
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [[float(x) for x in rng.normal(size=8).astype(np.float32)] for _ in range(300)]
