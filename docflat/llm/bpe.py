@@ -19,11 +19,13 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import re
+import threading
+import time
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 
 import pyarrow as pa
 import regex
@@ -239,15 +241,31 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-@cache
+# Seconds without a text after which a Python worker gives up its encoder, whose memory other steps can then use.
+IDLE = 15
+_encoders: dict[str, tuple[Encoder, list[bytes]]] = {}
+_used: dict[str, float] = {}
+
+
+def _drop_when_idle(name: str) -> None:
+    while (left := _used[name] + IDLE - time.monotonic()) > 0:
+        time.sleep(left)
+    del _encoders[name]
+    gc.collect()
+
+
 def _loaded(name: str) -> tuple[Encoder, list[bytes]]:
     """One encoder per Python worker, from the rank file that Spark has sent to this machine."""
-    with open(SparkFiles.get(name), "rb") as file:
-        ranks = parse_ranks(file.read())
-    vocabulary = [b""] * (max(ranks.values()) + 1)
-    for token, i in ranks.items():
-        vocabulary[i] = token
-    return Encoder(ranks), vocabulary
+    _used[name] = time.monotonic()
+    if (known := _encoders.get(name)) is None:
+        with open(SparkFiles.get(name), "rb") as file:
+            ranks = parse_ranks(file.read())
+        vocabulary = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            vocabulary[i] = token
+        known = _encoders[name] = Encoder(ranks), vocabulary
+        threading.Thread(target=_drop_when_idle, args=(name,), daemon=True).start()
+    return known
 
 
 def _ship(docs: DataFrame, rank_file: str) -> str:

@@ -50,10 +50,13 @@ def distinct_messages(events: DataFrame) -> DataFrame:
 
 
 def parsed(events: DataFrame) -> DataFrame:
-    """Adds ``ok`` (payload is one JSON object) and ``m`` (the payload parsed, null when not ok)."""
-    ok = is_json_object(F.col("payload"))
-    return events.withColumn("ok", ok).withColumn(
-        "m", F.when(F.col("ok"), parse_json(F.col("payload"), MESSAGE)))
+    """Adds ``m`` (the payload parsed, null when it is not one JSON object) and ``ok`` (whether it is).
+
+    The parse runs inside a generator, so it happens once a message; a plain column would be
+    copied into every filter and field that uses it.
+    """
+    m = F.when(is_json_object(F.col("payload")), parse_json(F.col("payload"), MESSAGE))
+    return events.select("*", F.explode(F.array(m)).alias("m")).withColumn("ok", F.col("m").isNotNull())
 
 
 def digits_id(text) -> F.Column:

@@ -51,14 +51,19 @@ def risk_table(spark: SparkSession, root: str) -> LatestTable:
     return LatestTable(spark, root, ["risk_id"], "order", ["file_id", "doc_index", "pos"])
 
 
-def batches_by_landing_month(files: DataFrame):
-    """The landed files split by landing month, oldest first (the months are few and collected)."""
-    months = [r[0] for r in files.select(F.trunc(F.to_date("landed_at"), "MM").alias("m")).distinct()
+def batches_by_month(rows: DataFrame, ts: str):
+    """The rows split by the month of the timestamp ``ts``, oldest first (the months are few and collected)."""
+    months = [r[0] for r in rows.select(F.trunc(F.to_date(ts), "MM").alias("m")).where("m is not null").distinct()
               .orderBy("m").collect()]
     for m in months:
         # Plain bounds on the column reach the scan, so each month reads only its own files.
         start = F.lit(str(m)).cast("timestamp_ntz")
-        yield files.where((F.col("landed_at") >= start) & (F.col("landed_at") < start + F.expr("INTERVAL 1 MONTH")))
+        yield rows.where((F.col(ts) >= start) & (F.col(ts) < start + F.expr("INTERVAL 1 MONTH")))
+
+
+def batches_by_landing_month(files: DataFrame):
+    """The landed files split by landing month, oldest first."""
+    return batches_by_month(files, "landed_at")
 
 
 def merge_in_landing_order(table: LatestTable, files: DataFrame, rows) -> DataFrame:

@@ -102,11 +102,11 @@ def hourly_counts(rows: DataFrame, lateness: str = "24 hours") -> DataFrame:
 
     One event-time watermark drives both steps: redelivered copies share
     their event time, so they are dropped within the same allowance that
-    closes the windows.
+    closes the windows.  An event late by exactly the allowance still counts.
     """
     m = message_columns(parsed(rows).where("ok")).where(F.col("created_at").isNotNull())
     m = m.withColumn("event_time", F.col("created_at").cast("timestamp"))
-    return (m.withWatermark("event_time", lateness)
+    return (m.withWatermark("event_time", f"{lateness} 1 millisecond")
             .dropDuplicatesWithinWatermark(["msg_offset"])
             .groupBy(F.window("event_time", "1 hour").alias("w"), "event_type")
             .agg(F.count(F.lit(1)).alias("n_events"))

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from array import array
 
 import numpy as np
@@ -297,3 +298,16 @@ def test_learned_text_keeps_the_null_character(spark):
                                   "conv_id long, turn long, role string, text string")
     got = chat_windows.digests(chat_windows.windows(turns)).first()
     assert got.loss_chars == 4 and got.loss_sha256 == hashlib.sha256(b"b\0ce").hexdigest()
+
+
+def test_an_idle_worker_gives_up_its_encoder(monkeypatch):
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    monkeypatch.setattr(bpe.SparkFiles, "get", lambda name: rank_file)
+    monkeypatch.setattr(bpe, "IDLE", 0.5)
+    encoder, _ = bpe._loaded("ranks")
+    assert bpe._loaded("ranks")[0] is encoder
+    ended = time.monotonic() + 30
+    while "ranks" in bpe._encoders and time.monotonic() < ended:
+        time.sleep(0.1)
+    assert "ranks" not in bpe._encoders
+    assert bpe._loaded("ranks")[0].encode("a word") == encoder.encode("a word")
