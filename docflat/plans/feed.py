@@ -49,13 +49,13 @@ def distinct_messages(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["msg_offset"])
 
 
-def parsed(events: DataFrame) -> DataFrame:
+def parsed(events: DataFrame, layout: StructType = MESSAGE) -> DataFrame:
     """Adds ``m`` (the payload parsed, null when it is not one JSON object) and ``ok`` (whether it is).
 
     The parse runs inside a generator, so it happens once a message; a plain column would be
     copied into every filter and field that uses it.
     """
-    m = F.when(is_json_object(F.col("payload")), parse_json(F.col("payload"), MESSAGE))
+    m = F.when(is_json_object(F.col("payload")), parse_json(F.col("payload"), layout))
     return events.select("*", F.explode(F.array(m)).alias("m")).withColumn("ok", F.col("m").isNotNull())
 
 
@@ -158,8 +158,8 @@ def approx_top_cases(spark: SparkSession, tables_dir: str, k: int = 10, tracked:
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "msg_key", "est_messages")
 
 
-def message_columns(m: DataFrame) -> DataFrame:
-    """Typed event columns of parsed messages (see :func:`parsed`)."""
+def message_columns(m: DataFrame, *more: F.Column) -> DataFrame:
+    """Typed event columns of parsed messages (see :func:`parsed`), then those in ``more``."""
     return m.select(
         "msg_offset", "arrived_at", "msg_key",
         F.col("m.caseReferenceNumber").alias("case_reference"),
@@ -167,4 +167,4 @@ def message_columns(m: DataFrame) -> DataFrame:
         F.col("m.eventType").alias("event_type"),
         parse_time(F.col("m.createDate")).alias("created_at"),
         norm(F.col("m.channel")).alias("channel"),
-        count_elements(F.col("m.details")).alias("n_details"))
+        count_elements(F.col("m.details")).alias("n_details"), *more)

@@ -17,11 +17,13 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from docflat.plans.feed import message_columns, parsed
+from docflat.functions.columns import parse_time
+from docflat.plans.feed import MESSAGE, message_columns, parsed
+from docflat.session import state_stores_by_cores
 
 FEED_ROW = StructType([
     StructField("msg_offset", LongType()), StructField("feed_partition", IntegerType()),
@@ -70,8 +72,10 @@ def feed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> D
         _unseen, FEED_ROW, "firsts array<long>, lasts array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
-def _trigger(writer, available_now: bool):
-    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+def _started(spark: SparkSession, writer: DataStreamWriter, available_now: bool) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    with state_stores_by_cores(spark):
+        return writer.start()
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
@@ -90,7 +94,7 @@ def start_feed_ingest(spark: SparkSession, source: str, out: str, checkpoint: st
     """Start ingesting the feed into a typed ``out/events`` table and ``out/quarantine``."""
     writer = feed_stream(spark, source, files_per_batch).writeStream.foreachBatch(
         lambda df, i: ingest_batch(df, i, out)).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return _started(spark, writer, available_now)
 
 
 def ingested_events(spark: SparkSession, out: str) -> DataFrame:
@@ -104,9 +108,10 @@ def hourly_counts(rows: DataFrame, lateness: str = "24 hours") -> DataFrame:
     their event time, so they are dropped within the same allowance that
     closes the windows.  An event late by exactly the allowance still counts.
     """
-    m = message_columns(parsed(rows).where("ok")).where(F.col("created_at").isNotNull())
-    m = m.withColumn("event_time", F.col("created_at").cast("timestamp"))
-    return (m.withWatermark("event_time", f"{lateness} 1 millisecond")
+    layout = StructType([MESSAGE["eventType"], MESSAGE["createDate"]])
+    m = parsed(rows.select("msg_offset", "payload"), layout).where("ok").select(
+        "msg_offset", F.col("m.eventType").alias("event_type"), parse_time(F.col("m.createDate")).cast("timestamp").alias("event_time"))
+    return (m.where(F.col("event_time").isNotNull()).withWatermark("event_time", f"{lateness} 1 millisecond")
             .dropDuplicatesWithinWatermark(["msg_offset"])
             .groupBy(F.window("event_time", "1 hour").alias("w"), "event_type")
             .agg(F.count(F.lit(1)).alias("n_events"))
@@ -122,7 +127,7 @@ def start_window_counts(spark: SparkSession, source: str, out: str, checkpoint:
         batch.write.mode("overwrite").parquet(f"{out}/closed/batch={batch_id}")
 
     writer = counts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now).start()
+    return _started(spark, writer, available_now)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
