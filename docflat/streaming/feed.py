@@ -38,8 +38,9 @@ def feed_rows(spark: SparkSession, source: str, files_per_batch: int = 1) -> Dat
             .option("latestFirst", "false").parquet(source))
 
 
-# Offsets whose ranges are kept together; each such block is a key of the stream's state.
-BLOCK = 1 << 16
+# Offsets whose ranges are kept together; each such block is a key of the stream's state.  A micro-batch's offsets lie close
+# together, so blocks are small enough to spread it over all tasks.
+BLOCK = 1 << 12
 
 
 def with_ranges(firsts: np.ndarray, lasts: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,14 +80,15 @@ def _started(spark: SparkSession, writer: DataStreamWriter, available_now: bool)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    m = parsed(batch).persist()
+    """Typed events of the batch to ``events``, other messages to ``quarantine``; payloads are not held between the two writes."""
+    reason = (F.when(F.col("payload").isNull(), F.lit("tombstone")).when(~F.col("ok"), F.lit("not_json_object"))).alias("reason")
+    rows = message_columns(parsed(batch), reason).persist()
     try:
-        message_columns(m.where("ok")).write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
-        m.where(~F.col("ok")).select(
-            "msg_offset", F.when(F.col("payload").isNull(), F.lit("tombstone")).otherwise(F.lit("not_json_object"))
-            .alias("reason")).write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        rows.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{out}/events/batch={batch_id}")
+        rows.where("reason is not null").select("msg_offset", "reason").write.mode("overwrite").parquet(
+            f"{out}/quarantine/batch={batch_id}")
     finally:
-        m.unpersist()
+        rows.unpersist()
 
 
 def start_feed_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,

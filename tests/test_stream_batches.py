@@ -20,6 +20,16 @@ def held(spark, monkeypatch):
     return found
 
 
+def test_payloads_are_not_held_between_writes(spark, tmp_path, held):
+    payloads = ['{"eventType": "Alert", "eventID": 7}', None, "[1]"]
+    batch = spark.createDataFrame([(i, 0, NOON, "k", text) for i, text in enumerate(payloads)], feed.FEED_ROW)
+    feed.ingest_batch(batch, 0, str(tmp_path))
+    assert [(r.msg_offset, r.event_id) for r in feed.ingested_events(spark, str(tmp_path)).collect()] == [(0, 7)]
+    assert {tuple(r) for r in spark.read.parquet(f"{tmp_path}/quarantine").select("msg_offset", "reason").collect()} == {
+        (1, "tombstone"), (2, "not_json_object")}
+    assert held and not {"payload", "m"} & set(sum(held, []))
+
+
 def test_a_stream_has_no_more_state_stores_than_its_cores_need(spark, tmp_path):
     source, out, saved = (str(tmp_path / name) for name in ("source", "out", "saved"))
     spark.createDataFrame([(1, 0, NOON, "k", '{"eventType": "Alert", "createDate": "2026-03-02 10:00:00"}')], feed.FEED_ROW).write.parquet(source)
