@@ -16,12 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from docflat.functions.columns import count_elements
 from docflat.plans.scans import file_status
 from docflat.plans.upserts import case_rows, case_table
-from docflat.sources.landing import explode_documents, is_document_file, with_case_keys
+from docflat.sources.landing import is_document_file, parse_json, with_case_keys
 from docflat.sources.layout import CASE_DOCUMENT, prune
 
 LANDED_FILE = StructType([
@@ -41,19 +41,19 @@ def landed_stream(spark: SparkSession, source: str, files_per_batch: int = 1) ->
 
 def ingest_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Documents of the batch's valid files to ``documents``; invalid document files to ``quarantine``."""
-    checked = file_status(batch.where(is_document_file("file_path"))).persist()
+    checked = file_status(batch.where(is_document_file("file_path")))
+    docs = F.when(F.col("valid"), parse_json(F.col("text"), ArrayType(prune(CASE_DOCUMENT, DOC_FIELDS))))
+    found = checked.select("file_id", "file_path", "landed_at", "status", F.posexplode_outer(docs).alias("doc_index", "doc"))
+    # Only the few output columns are held between the two writes, never the files' bytes or texts.
+    rows = with_case_keys(found.select("*", "doc.data")).select(
+        "file_id", "doc_index", "file_path", "landed_at", "case_reference", "version_ts",
+        count_elements(F.col("data.risks")).alias("n_risks"), "status").persist()
     try:
-        docs = with_case_keys(explode_documents(
-            checked.where("valid").select("file_id", "file_path", "landed_at", "text"),
-            prune(CASE_DOCUMENT, DOC_FIELDS)))
-        docs.select("file_id", "doc_index", "file_path", "landed_at", "case_reference", "version_ts",
-                    count_elements(F.col("data.risks")).alias("n_risks")
-                    ).write.mode("overwrite").parquet(f"{out}/documents/batch={batch_id}")
-        checked.where(F.col("status") != "valid").select("file_id", "file_path", F.col("status").alias("reason")
-                                                         ).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch={batch_id}")
+        rows.where("doc_index is not null").drop("status").write.mode("overwrite").parquet(f"{out}/documents/batch={batch_id}")
+        rows.where("status != 'valid'").select("file_id", "file_path", F.col("status").alias("reason")).write.mode(
+            "overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
     finally:
-        checked.unpersist()
+        rows.unpersist()
 
 
 def start_landing_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,

@@ -20,6 +20,17 @@ def held(spark, monkeypatch):
     return found
 
 
+def test_landed_files_are_not_held_between_writes(spark, tmp_path, held):
+    # Made-up files: two documents, none, and one that is cut off.
+    files = [(i, f"in/{i}.json", NOON, "sftp", bytearray(text)) for i, text in enumerate(
+        [b'[{"data": {"risks": [{"caseReferenceNumber": "C1"}]}}, {}]', b"[]", b'{"data": '])]
+    landing.ingest_batch(spark.createDataFrame(files, landing.LANDED_FILE), 0, str(tmp_path))
+    docs = landing.ingested_documents(spark, str(tmp_path))
+    assert {tuple(r) for r in docs.select("file_id", "doc_index", "case_reference", "n_risks").collect()} == {(0, 0, "C1", 1), (0, 1, None, 0)}
+    assert [(r.file_id, r.reason) for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()] == [(2, "malformed")]
+    assert held and not {"raw_bytes", "text"} & set(sum(held, []))
+
+
 def test_payloads_are_not_held_between_writes(spark, tmp_path, held):
     payloads = ['{"eventType": "Alert", "eventID": 7}', None, "[1]"]
     batch = spark.createDataFrame([(i, 0, NOON, "k", text) for i, text in enumerate(payloads)], feed.FEED_ROW)
