@@ -45,6 +45,8 @@ CROWD = 32
 SPOTS = 4
 # Most slots of the filter by which workers know the paths worth a second look.
 FILTER_SLOTS = 1 << 26
+# Words that a task numbers before it passes them on.
+HELD_WORDS = 100_000
 
 _DIGITS = b"0123456789"
 
@@ -117,11 +119,15 @@ def words_of_kinds(docs: DataFrame, paths: DataFrame) -> DataFrame:
     """``(path, kind, size, words)``: each different line on one of ``paths`` once; ``words`` has a number for each word and its place."""
     marks = _filter_of(paths)
     slots = len(marks) * 32
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
+
+    def passed_on(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["path", "kind", "size", "words"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for text in batch.column(0):
                 for line in text.as_py().split(b"\n"):
                     words = _masked(line)
@@ -135,9 +141,12 @@ def words_of_kinds(docs: DataFrame, paths: DataFrame) -> DataFrame:
                         seen.clear()
                     seen.add(kind)
                     rows.append((path, kind, len(words), [at << 32 | crc32(w) for at, w in enumerate(words) if w != b"*"]))
+                    held += len(words)
+                    if held >= HELD_WORDS:
+                        yield passed_on(rows)
+                        rows, held = [], 0
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())))],
-                                                 ["path", "kind", "size", "words"])
+                yield passed_on(rows)
 
     found = _texts(docs).select("text").mapInArrow(run, "path long, kind long, size int, words array<long>")
     return found.join(paths, "path", "left_semi").dropDuplicates(["path", "kind"])
