@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from docflat.llm.links import groups
-from docflat.llm.staging import stage
+from docflat.llm.links import groups, joined
+from docflat.llm.staging import stage, stage_ids
 
 WORDS = 5
 BINS = 128
@@ -164,8 +164,9 @@ def compared(pairs: DataFrame, texts: DataFrame, similar: int) -> DataFrame:
     centres = texts.select(F.col("id").alias("centre"), F.col("text").alias("centre_text"))
     if "others" not in pairs.columns:
         pairs = pairs.withColumn("others", F.lit(None).cast("array<binary>"))
+    # Sorted by centre, whichever join was chosen, so that a centre's own sets are made once.
     return (pairs.join(texts, "id").join(centres, "centre").select("centre", "id", "centre_text", "text", "others")
-            .mapInArrow(run, "centre long, id long, near boolean, edits array<long>, n_first int"))
+            .sortWithinPartitions("centre").mapInArrow(run, "centre long, id long, near boolean, edits array<long>, n_first int"))
 
 
 def with_witnesses(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -211,7 +212,7 @@ def open_buckets(members: DataFrame) -> DataFrame:
 
 def across(members: DataFrame) -> DataFrame:
     """``(centre, id)``: all pairs within the open buckets that can join two groups."""
-    rows = stage(members.join(open_buckets(members).select("bucket"), "bucket"), "buckets")
+    rows = stage_ids(members.join(open_buckets(members).select("bucket"), "bucket"), "buckets")
     centres = rows.where("not near").select("bucket", F.col("id").alias("centre"), F.col("group").alias("its_group"))
     return (rows.join(centres, "bucket").where("group != its_group and (near or not mixed and centre < id)")
             .select("centre", "id").distinct())
@@ -228,40 +229,42 @@ def stars(members: DataFrame) -> DataFrame:
 
 
 def links(classes: DataFrame, docs: DataFrame, similar: int) -> DataFrame:
-    """All similar pairs needed to connect the classes ``(id, text_hash, buckets)``, as ``(a, b)``."""
+    """``(a, b)`` for all of the classes ``(id, text_hash, buckets)`` that are similar to another: ``a`` is the least id that ``b`` reaches."""
     members = classes.select(F.explode("buckets").alias("bucket"), "id", F.col("id").alias("group"), F.lit(False).alias("near"), F.lit(False).alias("mixed"))
-    pairs = stage(stars(members), "pairs")
+    pairs = stage_ids(stars(members), "pairs")
+    if pairs.isEmpty():
+        return pairs.select(F.col("centre").alias("a"), F.col("id").alias("b"))
     wanted = classes.select("id", "text_hash").join(pairs.select("id").union(pairs.select("centre")).distinct(), "id")
     texts = stage(docs.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_hash"),
                               F.col("text").cast("string").cast("binary").alias("text"))
                   .join(wanted, ["id", "text_hash"], "left_semi").dropDuplicates(["id", "text_hash"]).drop("text_hash"), "texts")
-    if pairs.isEmpty():
-        return pairs.select(F.col("centre").alias("a"), F.col("id").alias("b"))
 
     def near(pairs: DataFrame) -> DataFrame:
         return stage(compared(pairs, texts, similar).select("centre", "id", "near"), "compared")
 
-    def groups_of(known: DataFrame) -> DataFrame:
-        return groups(known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b")))
+    def near_links(known: DataFrame) -> DataFrame:
+        return known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b"))
 
     def untried(pairs: DataFrame, known: DataFrame) -> DataFrame:
         tried = known.select("centre", "id").union(known.select("id", "centre"))
-        return stage(pairs.join(tried, ["centre", "id"], "left_anti"), "pairs")
+        return stage_ids(pairs.join(tried, ["centre", "id"], "left_anti"), "pairs")
 
     first = stage(compared(with_witnesses(pairs, texts), texts, similar), "compared")
     known = first.select("centre", "id", "near")
-    group = groups_of(known)
-    meeting = stage(by_edit(first, group), "meeting")
+    group = groups(near_links(known))
+    meeting = stage_ids(by_edit(first, group), "meeting")
     while not (pairs := untried(stars(grouped(meeting, group)), known)).isEmpty():
         found = near(pairs)
         known = known.unionByName(found)
         if found.where("near").isEmpty():
             break
-        group = groups_of(known)
+        group = joined(group, near_links(found))
     rest = untried(across(grouped(meeting, group)), known)
     if not rest.isEmpty():
-        known = known.unionByName(near(rest))
-    return known.where("near").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+        found = near(rest)
+        if not found.where("near").isEmpty():
+            group = joined(group, near_links(found))
+    return group.select(F.col("group").alias("a"), F.col("id").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, similar: int = 85) -> DataFrame:
@@ -274,7 +277,7 @@ def near_duplicates(docs: DataFrame, similar: int = 85) -> DataFrame:
     classes = stage(rows.where("n_shingles > 0 and doc_id is not null").groupBy("set_key")
                     .agg(F.min(F.struct(F.col("doc_id").alias("id"), "text_hash", "buckets")).alias("first"))
                     .select("set_key", "first.*"), "classes")
-    group = groups(links(classes, docs, similar))
+    group = links(classes, docs, similar).select(F.col("a").alias("group"), F.col("b").alias("id"))
     classes = classes.join(group, "id", "left").select("set_key", F.coalesce("group", "id").alias("component"))
     return (rows.join(classes, "set_key", "left")
             .select("doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from docflat.llm import (bpe, chat_windows, language_id, line_templates, near_duplicates, nearest, personal_data,
                          rule_ledger, slot_sharding, source_mix)
-from docflat.llm.links import groups
+from docflat.llm.links import groups, joined
 
 DOCS = "doc_id long, text string, lang string, source string, row string, taken int"
 WORDS = [f"w{i}" for i in range(2000)]
@@ -38,6 +38,23 @@ def empty(spark):
     return docs(spark, [])
 
 
+def test_further_links_join_groups_in_few_files(spark):
+    first = groups(spark.createDataFrame([(1, 2), (5, 6), (6, 7), (20, 21)], "a long, b long"))
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        after = joined(first, spark.createDataFrame([(7, 2), (9, 21), (30, 31), (5, 7)], "a long, b long"))
+        files = len(after.inputFiles())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert files <= spark.sparkContext.defaultParallelism
+    assert sorted(map(tuple, after.select("id", "group").collect())) == [
+        (1, 1), (2, 1), (5, 1), (6, 1), (7, 1), (9, 9), (20, 9), (21, 9), (30, 30), (31, 30)]
+
+
 def similar_groups(rows):
     sets = {}
     for i, text in rows:
