@@ -51,7 +51,9 @@ class Network:
         return out
 
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
-        pooled = np.concatenate([r.max(axis=1) for r in self.responses(windows)], axis=1)
+        # Responses are many times larger than their windows, so only those of a few are held at once.
+        pooled = np.concatenate([np.concatenate([r.max(axis=1) for r in self.responses(windows[start:start + 64])], axis=1)
+                                 for start in range(0, len(windows), 64)])
         return log_softmax(np.maximum(pooled, 0) @ self.weights + self.bias)
 
 

@@ -47,6 +47,8 @@ SPOTS = 4
 FILTER_SLOTS = 1 << 26
 # Words that a task numbers before it passes them on.
 HELD_WORDS = 100_000
+# Different lines that a task remembers at most, so as not to pass them on again.
+REMEMBERED = 1 << 16
 
 _DIGITS = b"0123456789"
 
@@ -92,9 +94,9 @@ def placed_lines(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
+            for start in range(0, batch.num_rows, 100):
                 rows = []
-                for doc_id, text_hash, text in zip(*(batch.slice(start, 1000).column(k).to_pylist() for k in range(3))):
+                for doc_id, text_hash, text in zip(*(batch.slice(start, 100).column(k).to_pylist() for k in range(3))):
                     for i, line in enumerate(text.split(b"\n")):
                         if words := _masked(line):
                             rows.append((doc_id, text_hash, i, len(words), templates(words), _path(words), _hash(b" ".join(words))))
@@ -125,7 +127,7 @@ def words_of_kinds(docs: DataFrame, paths: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["path", "kind", "size", "words"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
+        seen: list[int | None] = [None] * REMEMBERED
         for batch in batches:
             rows, held = [], 0
             for text in batch.column(0):
@@ -135,11 +137,9 @@ def words_of_kinds(docs: DataFrame, paths: DataFrame) -> DataFrame:
                         continue
                     path = _path(words)
                     slot = path & slots - 1
-                    if not int(marks[slot >> 5]) >> (slot & 31) & 1 or (kind := _hash(b" ".join(words))) in seen:
+                    if not int(marks[slot >> 5]) >> (slot & 31) & 1 or (kind := _hash(b" ".join(words))) == seen[kind & REMEMBERED - 1]:
                         continue
-                    if len(seen) >= 1_000_000:
-                        seen.clear()
-                    seen.add(kind)
+                    seen[kind & REMEMBERED - 1] = kind
                     rows.append((path, kind, len(words), [at << 32 | crc32(w) for at, w in enumerate(words) if w != b"*"]))
                     held += len(words)
                     if held >= HELD_WORDS:

@@ -9,6 +9,7 @@ import time
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -328,3 +329,17 @@ def test_an_idle_worker_gives_up_its_encoder(monkeypatch):
         time.sleep(0.1)
     assert "ranks" not in bpe._encoders
     assert bpe._loaded("ranks")[0].encode("a word") == encoder.encode("a word")
+
+
+def test_pipeline_hands_texts_to_python_in_small_parts(spark, tmp_path, monkeypatch):
+    spark.range(0, 400, 1, 1).selectExpr("id as doc_id", "repeat(cast(id % 10 as string), 50000) as text").write.parquet(
+        str(tmp_path / "documents.parquet"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "size"])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, folder: docs.mapInArrow(sizes, "n long, size long"))])
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sum(r.n for r in found) == 400
+    assert max(r.size for r in found) < 6 << 20
