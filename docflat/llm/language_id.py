@@ -14,15 +14,12 @@ labelled row every text is ``und``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 WINDOW = 256
@@ -149,15 +146,12 @@ def classify(texts: list[str | None], net: Network, slab: int = 512) -> list[tup
 
 
 def identify(docs: DataFrame, net: Network) -> DataFrame:
-    """All columns of ``docs`` as the struct ``row``, with ``lang_pred`` and ``score``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 64):
-                part = batch.slice(start, 64)
-                found = classify(part.column(1).to_pylist(), net)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([x for x, _ in found], pa.string()),
-                     pa.array([x for _, x in found], pa.float64())], ["row", "lang_pred", "score"])
-
-    packed = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
-    return packed.mapInArrow(run, StructType([packed.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
+    """All columns of ``docs`` as the struct ``row``, with ``lang_pred`` and ``score``.
+
+    Python gets nothing but the texts, about a hundred at a time whatever the session's Arrow settings, so its memory does not
+    grow with the table.
+    """
+    # Spark would evaluate a deterministic function once more for each filter on its result.
+    found = F.udf(lambda text: classify([text], net)[0], "lang_pred string, score double", useArrow=False).asNondeterministic()
+    return (docs.select(F.struct("*").alias("row"), found(F.col("text").cast("string")).alias("found"))
+            .select("row", "found.lang_pred", "found.score"))

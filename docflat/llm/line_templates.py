@@ -26,11 +26,9 @@ from hashlib import blake2b
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from docflat.llm.staging import stage
 
@@ -199,14 +197,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             .groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines")))
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, lines: pd.Series) -> pd.Series:
-    def kept(text: str | None, dropped: object) -> str | None:
-        if text is None or dropped is None:
-            return text
-        gone = set(dropped)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
-    return pd.Series([kept(t, d) for t, d in zip(texts, lines)], dtype=object)
+def _without(text: Column, lines: Column) -> Column:
+    """``text`` without the lines of these numbers; null ``lines`` leave it as it is."""
+    def rest(parts: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), lines)
+        return F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
+
+    # Inside the function the split text is a variable, so it is split once and not for each line.
+    return F.when(lines.isNull(), text).otherwise(F.get(F.transform(F.array(F.split(text, "\n", -1)), rest), F.lit(0)))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -214,4 +212,4 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     packed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                          F.xxhash64("text").alias("text_hash"))
     return (packed.join(repeated_lines(docs), ["doc_id", "text_hash"], "left")
-            .select("row", _without(F.col("row.text"), "lines").alias("text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_dropped")))
+            .select("row", _without(F.col("row.text"), F.col("lines")).alias("text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_dropped")))

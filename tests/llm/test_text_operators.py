@@ -343,3 +343,17 @@ def test_pipeline_hands_texts_to_python_in_small_parts(spark, tmp_path, monkeypa
     found = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sum(r.n for r in found) == 400
     assert max(r.size for r in found) < 6 << 20
+
+
+@pytest.mark.parametrize("step, nodes", [(corpus_pipeline.identify_language, {"BatchEvalPython"}), (corpus_pipeline.drop_repeated_lines, set())])
+def test_a_stage_that_others_write_passes_python_no_large_batches(spark, step, nodes):
+    rows = [(i, ("the cat sat on the mat " if i % 2 else "le chat est sur la table ") * 5, "en" if i % 2 else "fr") for i in range(40)]
+    plan = step(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"\w+EvalPython|\w+In(?:Arrow|Pandas)", plan)) == nodes
+
+
+def test_lines_that_stay_keep_their_breaks(spark):
+    line = "This notice was sent by the office in town on behalf of all"
+    rows = [(1, line, None), (2, f"\n\nfirst own words\r\n{line}\n\nlast\n", None), (3, line, None), (4, None, None)]
+    got = {r.row.doc_id: r.text for r in line_templates.drop_repeated_lines(docs(spark, rows)).collect()}
+    assert got == {1: line, 2: "\n\nfirst own words\r\n\nlast\n", 3: "", 4: None}
