@@ -25,7 +25,7 @@ RISK_FIELDS = ["data.risks", "data.kyc.individuals.caseReferenceNumber", "data.r
 
 def case_rows(files: DataFrame) -> DataFrame:
     """Merge input of the current-case table: one row per document with a case reference."""
-    docs = with_case_keys(documents(files, CASE_FIELDS)).where(F.col("case_reference").isNotNull())
+    docs = with_case_keys(documents(files, CASE_FIELDS, rarely_numbers=True)).where(F.col("case_reference").isNotNull())
     return docs.select("case_reference", "file_id", "doc_index", "version_ts",
                        F.col("data.reviewCase.caseStatus").alias("case_status"), version_key().alias("order"))
 

@@ -56,3 +56,22 @@ def test_conversion_without_risks(spark, tmp_path):
         source.write_text(text)
         rows = convert(spark, str(source), document_sql.RISKS_SQL, str(tmp_path / f"out{i}")).collect()
         assert {r.output: r.row_count for r in rows if r.output != "schema"} == {"queryOutput": i % 2, "risks": i % 2}
+
+
+def test_fields_that_rarely_hold_numbers_keep_their_written_form(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import ArrayType, StructType
+
+    from docflat.sources.landing import parse_json, valid_text
+
+    # Made-up values: words, numbers in several forms, and numbers inside records and arrays that are read as text.
+    values = ['"OPEN"', '"2026-01-02 03:04:05"', "12.50", "-0.10", "1e2", "1E400", "-1e400", "7", "null", "true", '"12.50"', '{"a": 12.50}', "[1, 2.50]",
+              '["x", {"b": [-3.10]}]', '"a \\" 1.50"']
+    texts = [f'[{{"s": {v}, "other": 9.90}}, {{"s": "x"}}]' for v in values] + ['{"s": 1.50}', "{", "", " \n", "[]", "null", "[1.50]"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    dtype = ArrayType(StructType().add("s", "string"))
+    got = rows.select("text", parse_json(F.col("text"), dtype).alias("slow"), parse_json(F.col("text"), dtype, rarely_numbers=True).alias("fast"),
+                      valid_text(F.col("text")).alias("valid")).collect()
+    assert [r.fast for r in got] == [r.slow for r in got]
+    assert [r.fast[0].s for r in got[2:5]] == ["12.50", "-0.10", "1e2"]
+    assert [r.text for r in got if not r.valid] == ["{", "", " \n", "null", "[1.50]"]
