@@ -264,6 +264,8 @@ def _loaded(name: str) -> tuple[Encoder, list[bytes]]:
         for token, i in ranks.items():
             vocabulary[i] = token
         known = _encoders[name] = Encoder(ranks), vocabulary
+        # Loading takes a while and is no idle time.
+        _used[name] = time.monotonic()
         threading.Thread(target=_drop_when_idle, args=(name,), daemon=True).start()
     return known
 
